@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 Y = "avg_kwh_per_household_per_day"
 
+# Energies are totalled as integer micro-kWh. Readings carry at most 0.001
+# kWh of precision, so the integer sum is exact: totals do not depend on
+# the order in which partitions are combined, and equal loads stay equal
+# (which matters for the tie-aware tier ranks).
+MICRO_KWH = 1_000_000
+
+
+def kwh_total(col: str = "energy_sum"):
+    """Exact total of an energy column, null when all values are null."""
+    return F.sum(F.round(F.col(col) * MICRO_KWH).cast("long")).cast("double") / MICRO_KWH
+
 
 def normalized_load(readings: DataFrame, keys: list[str], approx_rsd: float | None = None) -> DataFrame:
     """Total kWh, active meters and their ratio per ``keys``.
@@ -31,7 +42,7 @@ def normalized_load(readings: DataFrame, keys: list[str], approx_rsd: float | No
     return (
         readings.groupBy(*keys)
         .agg(
-            F.coalesce(F.sum("energy_sum"), F.lit(0.0)).alias("total_kwh_per_day"),
+            F.coalesce(kwh_total("energy_sum"), F.lit(0.0)).alias("total_kwh_per_day"),
             active.cast("bigint").alias("num_active_households"),
         )
         .withColumn(Y, F.try_divide(F.col("total_kwh_per_day"), F.col("num_active_households")))

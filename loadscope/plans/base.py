@@ -52,9 +52,9 @@ current_readings AS (
 DAILY_LOAD_SQL = CURRENT_READINGS_SQL + r""",
 daily_load AS (
     SELECT day,
-           coalesce(sum(energy_sum), 0)::DOUBLE AS total_kwh_per_day,
+           coalesce((sum(round(energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000), 0) AS total_kwh_per_day,
            count(DISTINCT LCLid)::BIGINT AS num_active_households,
-           coalesce(sum(energy_sum), 0)::DOUBLE / count(DISTINCT LCLid) AS avg_kwh_per_household_per_day
+           coalesce((sum(round(energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000), 0) / count(DISTINCT LCLid) AS avg_kwh_per_household_per_day
     FROM current_readings GROUP BY day
 ),
 daily_load_trimmed AS (
@@ -86,18 +86,18 @@ weather_mean AS (
 SEGMENT_LOAD_SQL = r"""
 load_by_group AS (
     SELECT r.day, h.Acorn_grouped,
-           coalesce(sum(r.energy_sum), 0)::DOUBLE AS total_kwh_per_day,
+           coalesce((sum(round(r.energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000), 0) AS total_kwh_per_day,
            count(DISTINCT r.LCLid)::BIGINT AS num_active_households,
-           coalesce(sum(r.energy_sum), 0)::DOUBLE / count(DISTINCT r.LCLid) AS avg_kwh_per_household_per_day
+           coalesce((sum(round(r.energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000), 0) / count(DISTINCT r.LCLid) AS avg_kwh_per_household_per_day
     FROM current_readings r JOIN households h ON r.LCLid = h.LCLid
     WHERE h.Acorn_grouped IN ('Adversity', 'Comfortable', 'Affluent')
     GROUP BY r.day, h.Acorn_grouped
 ),
 load_by_tariff AS (
     SELECT r.day, h.stdorToU,
-           coalesce(sum(r.energy_sum), 0)::DOUBLE AS total_kwh_per_day,
+           coalesce((sum(round(r.energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000), 0) AS total_kwh_per_day,
            count(DISTINCT r.LCLid)::BIGINT AS num_active_households,
-           coalesce(sum(r.energy_sum), 0)::DOUBLE / count(DISTINCT r.LCLid) AS avg_kwh_per_household_per_day
+           coalesce((sum(round(r.energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000), 0) / count(DISTINCT r.LCLid) AS avg_kwh_per_household_per_day
     FROM current_readings r JOIN households h ON r.LCLid = h.LCLid
     WHERE h.stdorToU IS NOT NULL
     GROUP BY r.day, h.stdorToU

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadscope.functions import calendar as cal
 from loadscope.operators import windows as win
-from loadscope.operators.load import Y
+from loadscope.operators.load import Y, kwh_total
 from loadscope.operators.stats import exact_quantiles, pearson
 from loadscope.plans import base
 from loadscope.plans.profiles import ENRICHED_READINGS_SQL, enriched_readings
@@ -92,11 +92,11 @@ m AS (SELECT *, min(energy_sum) OVER (PARTITION BY LCLid) AS lo, max(energy_sum)
              count(*) OVER (PARTITION BY LCLid) AS rows_n FROM v),
 s AS (SELECT *, CASE WHEN hi = lo THEN 0.0 ELSE (energy_sum - lo) / (hi - lo) END AS x FROM m),
 w AS (SELECT LCLid, rows_n, (row_number() OVER o - 1) AS i,
-             list(x) OVER (PARTITION BY LCLid ORDER BY day ROWS BETWEEN CURRENT ROW AND 47 FOLLOWING) AS window,
+             list(x) OVER (PARTITION BY LCLid ORDER BY day ROWS BETWEEN CURRENT ROW AND 47 FOLLOWING) AS "window",
              lead(x, 50) OVER o AS target, lead(day, 50) OVER o AS target_day
       FROM s WINDOW o AS (PARTITION BY LCLid ORDER BY day))
-SELECT LCLid, i::INTEGER AS sample_index, target_day, window, target,
-       CASE WHEN i < floor(0.7 * (rows_n - 51)) THEN 'train' ELSE 'test' END AS split
+SELECT LCLid, i::INTEGER AS sample_index, target_day, "window", target,
+       CASE WHEN i < floor(0.7::DOUBLE * (rows_n - 51)) THEN 'train' ELSE 'test' END AS split
 FROM w WHERE i < rows_n - 51""",
 )
 
@@ -106,7 +106,8 @@ SEGMENT_TRENDS_SQL = base.with_sql(
     SELECT 'acorn' AS segment_type, Acorn_grouped AS segment, day, LCLid, energy_sum FROM enriched
     WHERE Acorn_grouped IS NOT NULL
     UNION ALL SELECT 'tariff', stdorToU, day, LCLid, energy_sum FROM enriched WHERE stdorToU IS NOT NULL),
-daily AS (SELECT segment_type, segment, day, sum(energy_sum) / count(DISTINCT LCLid) AS y FROM seg GROUP BY ALL),
+daily AS (SELECT segment_type, segment, day, (sum(round(energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000) / count(DISTINCT LCLid) AS y
+           FROM seg GROUP BY ALL),
 grid AS (SELECT s.segment_type, s.segment, d.day, x.y
          FROM (SELECT DISTINCT segment_type, segment FROM seg) s
          CROSS JOIN (SELECT DISTINCT day FROM enriched) d
@@ -209,7 +210,7 @@ def segment_load_long(enriched: DataFrame, segment_type: str, column: str) -> Da
         ).where(F.lit(False))
     wide = (
         seg.groupBy("day").pivot(column, values)
-        .agg(F.try_divide(F.sum("energy_sum"), F.count(F.lit(1))).alias("y"))
+        .agg(F.try_divide(kwh_total("energy_sum"), F.count(F.lit(1))).alias("y"))
     )
     wide = days.join(wide, "day", "left")
     return wide.select(
