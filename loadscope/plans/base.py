@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from loadscope.operators import enrich
 from loadscope.operators.load import daily_load, daily_load_by, drop_latest_day
-from loadscope.sources.readings import clean_readings, current_readings
+from loadscope.sources.readings import clean_readings, current_energy, current_readings
 from loadscope.sources.tables import Inputs
 from loadscope.functions.calendar import ACORN_GROUPS
 
@@ -116,8 +116,13 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return current_readings(clean(spark, folder))
 
 
+def current_energy_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Current (LCLid, day, energy_sum): the narrow form used by load jobs."""
+    return current_energy(clean(spark, folder))
+
+
 def load(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_load(current(spark, folder))
+    return daily_load(current_energy_only(spark, folder))
 
 
 def load_trimmed(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,12 +132,12 @@ def load_trimmed(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_by_group(spark: SparkSession, folder: str) -> DataFrame:
     src = inputs(spark, folder)
-    return daily_load_by(current(spark, folder), src.households(), "Acorn_grouped", ACORN_GROUPS)
+    return daily_load_by(current_energy_only(spark, folder), src.households(), "Acorn_grouped", ACORN_GROUPS)
 
 
 def load_by_tariff(spark: SparkSession, folder: str) -> DataFrame:
     src = inputs(spark, folder)
-    return daily_load_by(current(spark, folder), src.households(), "stdorToU", None)
+    return daily_load_by(current_energy_only(spark, folder), src.households(), "stdorToU", None)
 
 
 def before_latest_load_day(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:

@@ -120,12 +120,12 @@ WINDOW w AS (PARTITION BY segment_type, segment ORDER BY day ROWS BETWEEN 29 PRE
 
 
 def meter_rolling_mean(spark: SparkSession, folder: str, width: int = 30) -> DataFrame:
-    readings = base.current(spark, folder).select("LCLid", "day", "energy_sum")
+    readings = base.current_energy_only(spark, folder)
     return win.trailing_mean(readings, ["LCLid"], "day", "energy_sum", width, "rolling_mean_30")
 
 
 def meter_tier_labels(spark: SparkSession, folder: str) -> DataFrame:
-    readings = base.current(spark, folder).select(
+    readings = base.current_energy_only(spark, folder).select(
         "LCLid", "day", cal.season_of_day("day").alias("season"), "energy_sum"
     )
     ranked = win.average_rank(readings, ["LCLid", "season"], "energy_sum")
@@ -135,14 +135,14 @@ def meter_tier_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
-    readings = base.current(spark, folder).select("LCLid", "day", "energy_sum")
+    readings = base.current_energy_only(spark, folder)
     stats = win.minmax_stats(readings, ["LCLid"], "energy_sum")
     scaled = stats.withColumn("scaled", win.minmax_scaled(F.col("energy_sum")))
     return scaled.select("LCLid", "day", "energy_sum", "scaled", win.minmax_restored(F.col("scaled")).alias("restored"))
 
 
 def meter_windows(spark: SparkSession, folder: str, width: int = 48, ahead: int = 3, train_fraction: float = 0.7) -> DataFrame:
-    readings = base.current(spark, folder).select("LCLid", "day", "energy_sum").where(F.col("energy_sum").isNotNull())
+    readings = base.current_energy_only(spark, folder).where(F.col("energy_sum").isNotNull())
     stats = win.minmax_stats(readings, ["LCLid"], "energy_sum")
     scaled = stats.withColumn("x", win.minmax_scaled(F.col("energy_sum")))
     samples = win.sliding_windows(scaled, ["LCLid"], "day", "x", width, ahead, True, train_fraction)
@@ -150,7 +150,7 @@ def meter_windows(spark: SparkSession, folder: str, width: int = 48, ahead: int
 
 
 def meter_load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    readings = base.current(spark, folder).select("LCLid", "energy_sum")
+    readings = base.current_energy_only(spark, folder).select("LCLid", "energy_sum")
     moments = readings.groupBy("LCLid").agg(
         F.count("energy_sum").cast("bigint").alias("count"),
         F.avg("energy_sum").alias("mean"),
@@ -166,7 +166,7 @@ def meter_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    readings = base.current(spark, folder).select("LCLid", F.month("day").alias("month"), "energy_sum")
+    readings = base.current_energy_only(spark, folder).select("LCLid", F.month("day").alias("month"), "energy_sum")
     means = readings.groupBy("LCLid", "month").agg(
         F.avg("energy_sum").alias("avg_kwh"), F.count(F.lit(1)).alias("days")
     )
@@ -180,7 +180,7 @@ def meter_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def meter_weather_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     weather = base.weather_mean(spark, folder).select("day", "temperatureHigh")
-    readings = base.current(spark, folder).select("LCLid", "day", "energy_sum")
+    readings = base.current_energy_only(spark, folder)
     joined = readings.join(F.broadcast(weather), "day", "left")
     e, t = F.col("energy_sum"), F.col("temperatureHigh")
     slope = F.try_divide(F.regr_sxy(e, t), F.nullif(F.regr_sxx(e, t), F.lit(0.0)))

@@ -77,6 +77,20 @@ def arrival_order() -> Column:
     )
 
 
+def current_energy(readings: DataFrame) -> DataFrame:
+    """(LCLid, day, energy_sum) of the winning record, for jobs that need only energy.
+
+    Ordering by (received_at, energy_sum, energy_max) picks the same
+    energy_sum as the full rule, while the scan reads five columns and the
+    aggregate carries a small struct.
+    """
+    order = F.struct(F.col("received_at"), F.col("energy_sum"), F.col("energy_max"))
+    return (
+        readings.groupBy("LCLid", "day")
+        .agg(F.max_by(F.col("energy_sum"), order).alias("energy_sum"))
+    )
+
+
 def current_readings(readings: DataFrame) -> DataFrame:
     """One row per (LCLid, day): the record that wins under ``arrival_order``.
 
