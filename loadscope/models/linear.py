@@ -66,7 +66,9 @@ def least_squares(m: Moments) -> tuple[float, np.ndarray]:
     if m.n == 0:
         return float("nan"), np.full(len(m.sx), np.nan)
     gram, cross = m.centered()
-    w = np.linalg.lstsq(gram, cross, rcond=None)[0]
+    # Sums of products carry the rounding of their terms; directions this weak
+    # relative to the strongest one are collinear features, not signal.
+    w = np.linalg.lstsq(gram, cross, rcond=1e-10)[0]
     b = m.mean_y - float(m.mean_x @ w)
     return b, w
 

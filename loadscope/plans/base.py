@@ -127,7 +127,7 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_trimmed(spark: SparkSession, folder: str) -> DataFrame:
     """Daily load without its latest (usually partial) day."""
-    return drop_latest_day(load(spark, folder))
+    return before_latest_load_day(load(spark, folder), spark, folder)
 
 
 def load_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +141,12 @@ def load_by_tariff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def before_latest_load_day(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of a day-keyed table before daily load's latest day."""
-    return drop_latest_day(df, load(spark, folder))
+    """Rows of a day-keyed table before daily load's latest day.
+
+    That is the latest day of any clean reading, a maximum that needs neither
+    the daily load nor a shuffle of the readings.
+    """
+    return drop_latest_day(df, clean(spark, folder).select("day"))
 
 
 def weather_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from loadscope.operators import enrich
 from loadscope.plans import base
 from loadscope.schemas import READING_COLUMNS, READINGS
-from loadscope.session import run_dir
+from loadscope.session import run_dir, store_dir
 from loadscope.sources.readings import clean_readings, quarantined_records
-from loadscope.sources.store import ReadingsStore, arrival_boundaries
+from loadscope.sources.store import ReadingsStore, arrival_boundaries, write_by_day
 
 READINGS_INGEST_SQL = base.with_sql(base.VALID_READINGS_SQL, "SELECT * FROM valid_readings")
 READINGS_UPSERT_SQL = base.with_sql(base.CURRENT_READINGS_SQL, "SELECT * FROM current_readings")
@@ -28,7 +28,7 @@ def ingest_readings(raw: DataFrame, out_dir: str) -> dict:
     """
     spark = raw.sparkSession
     clean_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
-    clean_readings(raw).write.mode("overwrite").partitionBy("day").parquet(clean_path)
+    write_by_day(clean_readings(raw), clean_path)
     quarantined_records(raw).write.mode("overwrite").parquet(quarantine_path)
     # Counts come from the written files and the input, in one pass each.
     n_in = raw.count()
@@ -48,7 +48,7 @@ def readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def readings_upsert(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Current readings built by merging arrivals batch by batch into a store."""
     clean = base.clean(spark, folder)
-    store = ReadingsStore(spark, run_dir(spark, "readings_upsert"))
+    store = ReadingsStore(spark, store_dir(spark, "readings_upsert", folder))
     store.apply_in_batches(clean, arrival_boundaries(clean, batches))
     return store.table()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.plans import base
-from loadscope.session import run_dir
+from loadscope.session import store_dir
 from loadscope.sources.results import ResultsTable
 from loadscope.streaming.daily_load_stream import DailyLoadStream
 
@@ -34,7 +34,7 @@ FROM latest GROUP BY day""",
 def metrics_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """Fold the model runs into a new results table in arrival batches."""
     runs = base.inputs(spark, folder).model_runs()
-    table = ResultsTable(spark, run_dir(spark, "metrics_upsert"))
+    table = ResultsTable(spark, store_dir(spark, "metrics_upsert", folder))
     cuts = runs.agg(
         F.percentile_approx(F.unix_micros("logged_at"), [i / batches for i in range(1, batches)], 1000).alias("c")
     ).first()["c"] or []
@@ -53,7 +53,7 @@ def metrics_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFr
 
 def daily_load_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming daily load over the readings file to completion."""
-    job = DailyLoadStream(spark, run_dir(spark, "daily_load_stream"))
+    job = DailyLoadStream(spark, store_dir(spark, "daily_load_stream", folder))
     # A glob lets the file source watch the one table file among its siblings.
     query = job.start(f"{folder.rstrip('/')}/meter_days.parque[t]")
     query.awaitTermination()

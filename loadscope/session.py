@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,6 +77,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/loadscope/{job}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps its state for the tables in ``source``.
+
+    It is the same in every run, so a stopped job resumes and a finished one
+    finds what it has.
+    """
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/loadscope/{job}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 

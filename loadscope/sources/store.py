@@ -9,19 +9,37 @@ Layout under the store folder:
 A batch only rewrites the day partitions it touches (dynamic partition
 overwrite), so a merge costs the size of the batch and of its days, not of
 the whole table. Because the latest-wins choice is a maximum, re-applying
-a batch is harmless, and a stop between the partition swap and the log
-write is repaired by simply applying the batch again.
+a batch is harmless. A stop while partitions are swapped leaves the complete
+staged batch, which the next merge swaps in again before it reads the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loadscope.schemas import READING_COLUMNS, READINGS
+from loadscope.session import path_exists
 from loadscope.sources.readings import current_readings
 
+APPLIED = "batch string, through_micros bigint"
+#: Files that one day of a written batch is split into.
+FILES_PER_DAY = 4
+
+
+def write_by_day(readings: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write readings partitioned by day, a few files to a day.
+
+    Without the repartitioning every task would open a file for every day.
+    """
+    writer = (
+        readings.repartition("day", F.pmod(F.xxhash64("LCLid"), F.lit(FILES_PER_DAY)))
+        .write.mode("overwrite").partitionBy("day")
+    )
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
 
 class ReadingsStore:
     def __init__(self, spark: SparkSession, path: str):
@@ -29,78 +47,81 @@ class ReadingsStore:
         self.path = path.rstrip("/")
         self.table_path = f"{self.path}/current"
         self.log_path = f"{self.path}/applied"
+        self.staging_path = f"{self.path}/staging"
 
     def table(self) -> DataFrame:
         """The current readings (empty before the first batch)."""
-        try:
-            return self.spark.read.schema(READINGS).parquet(self.table_path).select(*READING_COLUMNS)
-        except AnalysisException:
-            return self.spark.createDataFrame([], READINGS)
+        if not path_exists(self.spark, self.table_path):
+            return self.spark.createDataFrame([], READINGS).select(*READING_COLUMNS)
+        return self.spark.read.schema(READINGS).parquet(self.table_path).select(*READING_COLUMNS)
 
     def applied(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("batch string, through_micros bigint").json(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "batch string, through_micros bigint")
+        if not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], APPLIED)
+        return self.spark.read.schema(APPLIED).json(self.log_path)
 
     def last_position(self) -> int | None:
         """Latest arrival time (epoch microseconds) merged so far."""
-        row = self.applied().agg(F.max("through_micros").alias("m")).first()
-        return None if row is None else row["m"]
-
-    def pending(self, readings: DataFrame) -> DataFrame:
-        """Readings that arrived after the last applied position."""
-        last = self.last_position()
-        if last is None:
-            return readings
-        return readings.where(F.unix_micros("received_at") > F.lit(last))
+        return self.applied().agg(F.max("through_micros").alias("m")).first()["m"]
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge one batch of clean readings into the current table."""
-        spark = self.spark
+        """Merge one batch of clean readings into the current table.
+
+        The batch is known by ``batch_id`` and its rows: merging the same rows
+        again under the same id is skipped, any others are merged.
+        """
+        self.recover()
         stats = batch.agg(
-            F.max(F.unix_micros("received_at")).alias("through"),
             F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*READING_COLUMNS).cast("decimal(38,0)")).alias("content"),
         ).first()
         if not stats["rows"]:
             return
+        name = f"{batch_id}-{stats['rows']}-{abs(int(stats['content']))}"
+        if not self.applied().where(F.col("batch") == name).isEmpty():
+            return
         # The touched days are bounded by the calendar (arrivals are at most
         # weeks late), so the list is small even for a very large batch.
         days = [r["day"] for r in batch.select("day").distinct().collect()]
         existing = self.table().where(F.col("day").isin(days))
         merged = current_readings(existing.unionByName(batch.select(*READING_COLUMNS)))
-        staging = f"{self.path}/staging/{batch_id}"
-        merged.write.mode("overwrite").partitionBy("day").parquet(staging)
+        write_by_day(merged, f"{self.staging_path}/{name}")
+        self._swap_in(name)
+
+    def recover(self) -> None:
+        """Finish batches that were staged completely but not logged as applied."""
+        if not path_exists(self.spark, self.staging_path):
+            return
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.staging_path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        staged = [s.getPath().getName() for s in fs.listStatus(folder)]
+        done = {r["batch"] for r in self.applied().collect()}
+        for name in sorted(staged):
+            if name not in done and path_exists(self.spark, f"{self.staging_path}/{name}/_SUCCESS"):
+                self._swap_in(name)
+
+    def _swap_in(self, name: str) -> None:
+        staged = self.spark.read.schema(READINGS).parquet(f"{self.staging_path}/{name}").select(*READING_COLUMNS)
+        write_by_day(staged, self.table_path, dynamic=True)
         (
-            spark.read.schema(READINGS).parquet(staging).select(*READING_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.table_path)
-        )
-        spark.createDataFrame([(batch_id, int(stats["through"]))], "batch string, through_micros bigint") \
+            staged.agg(F.lit(name).alias("batch"), F.max(F.unix_micros("received_at")).alias("through_micros"))
             .coalesce(1).write.mode("append").json(self.log_path)
+        )
 
     def apply_in_batches(self, readings: DataFrame, boundaries: list[int]) -> None:
-        """Apply pending readings in arrival order, cut at ``boundaries`` (epoch micros).
+        """Apply readings in arrival order, cut at ``boundaries`` (epoch micros).
 
-        Batches already applied are skipped, so a stopped run resumes where
-        it left off.
+        Batches whose rows are all applied are skipped, so a stopped run
+        resumes where it left off; one that gained rows is merged again.
         """
-        pending = self.pending(readings)
-        lows = [None, *boundaries]
-        highs = [*boundaries, None]
-        last = self.last_position()
-        for i, (lo, hi) in enumerate(zip(lows, highs)):
-            if last is not None and hi is not None and hi <= last:
-                continue
-            cond = F.lit(True)
-            micros = F.unix_micros("received_at")
+        micros = F.unix_micros("received_at")
+        for lo, hi in zip([None, *boundaries], [*boundaries, None]):
+            rows = readings if hi is None else readings.where(micros <= F.lit(hi))
             if lo is not None:
-                cond = cond & (micros > F.lit(lo))
-            if hi is not None:
-                cond = cond & (micros <= F.lit(hi))
-            self.merge(pending.where(cond), f"b{i:05d}-{hi if hi is not None else 'end'}")
+                rows = rows.where(micros > F.lit(lo))
+            elif hi is not None:
+                rows = rows.unionByName(readings.where(micros.isNull()))
+            self.merge(rows, f"to-{'end' if hi is None else hi}")
 
 
 def arrival_boundaries(readings: DataFrame, batches: int) -> list[int]:

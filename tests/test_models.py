@@ -74,7 +74,7 @@ def test_seeded_split_is_exact_and_reproducible(spark):
 
 def test_lstm_gradient_matches_finite_differences():
     rng = np.random.default_rng(5)
-    params = recurrent.init([4, 3], rng)
+    params = recurrent.init([4, 3], 6, rng)
     params[-2] = rng.normal(size=params[-2].shape) * 0.3
     X, y = rng.random((5, 6)), rng.random(5)
     _, grads = recurrent.loss_grad(params, X, y, {}, None, False)
