@@ -22,6 +22,8 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+(?![A-Za-z0-9])|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
+#: A number from 0 to 255.
+_PART = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: Kinds whose checked matches always count; the others need the classifier.
 BASE = ("email", "ip", "card", "phone")
 #: Words that tend to introduce personal data.
@@ -89,11 +91,8 @@ def _holds(span: Column) -> Column:
     kind, value = span["kind"], span["value"]
     digits = F.regexp_replace(value, "[^0-9]", "")
     n = F.length(digits)
-    small = F.forall(F.split(value, r"\."), lambda p: F.length(F.ltrim(F.lit("0"), p)) <= 3) & F.forall(
-        F.split(value, r"\."), lambda p: F.coalesce(F.substring(F.ltrim(F.lit("0"), p), 1, 4).try_cast("int"), F.lit(0)) <= 255
-    )
     return (
-        F.when(kind == "ip", small)
+        F.when(kind == "ip", value.rlike(rf"^{_PART}(\.{_PART}){{3}}$"))
         .when(kind == "card", F.when(n.between(16, 19), _luhn(digits)).otherwise(False))
         .when(kind == "phone", n.between(8, 15))
         .when(kind == "secret", value.rlike("[0-9]") & value.rlike("[A-Za-z]"))

@@ -44,7 +44,12 @@ class ToxicityModel:
 
 
 def _design(counts: np.ndarray) -> np.ndarray:
-    """Counts as features: whether there is any, and how many on a log scale."""
+    """Counts as features: whether there is any, and how many on a log scale.
+
+    Terms, stems and slips also count together, so that misspelled terms weigh
+    as much as others until labels say that they should not.
+    """
+    counts = np.hstack([counts[:, :3].sum(axis=1, keepdims=True), counts])
     return np.hstack([np.ones((len(counts), 1)), counts > 0, np.log1p(counts)])
 
 
