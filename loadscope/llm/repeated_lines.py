@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 from loadscope.llm.storage import broadcast_if_small, let, materialize, text_of
 
-#: A line ends at a line break, after punctuation and after a word in y: about
-#: every sixth word. Such ends hang on the words alone, so they fall at the same
-#: places of a passage wherever it stands in a document.
-LINE_END = r"(?<=\n)|(?<=[.!?;:,y] )"
+#: A line ends at a line break and after these: about every sixth word. Such
+#: ends hang on the words alone, so they fall at the same places of a passage
+#: wherever it stands in a document.
+LINE_ENDS = ("\n", ". ", "! ", "? ", "; ", ": ", ", ", "y ")
+_CUT = "\x01"
 #: Shorter repeated passages, such as a licence line, stay.
 MIN_CHARS = 150
 WINDOW = 3
 
 
+def _lines(text: Column) -> Column:
+    """The lines of ``text`` with all their characters, so that they join to it.
+
+    A mark after each line end makes the split a plain search for one
+    character; a text that holds the mark itself is split by a pattern.
+    """
+    marked = text
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
+    pattern = "|".join(f"(?<={end.replace('.', '[.]').replace('?', '[?]')})" for end in LINE_ENDS)
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, pattern, -1)).otherwise(
+        F.split(marked, _CUT, -1)
+    )
+
+
 def _without(lines: Column, starts: Column, min_chars: int) -> Column:
     """The text of ``lines`` without long runs of windows that begin at ``starts``."""
     covered = F.array_sort(
@@ -57,17 +73,16 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     documents share reaches the reducers as one row per task.
 
     Null and empty texts, and texts of fewer than three lines, stay as they
-    are. Rows with the same doc_id count as one document and all keep their
-    text; rows without an id come after all others. n_chars, if there is such
+    are. Rows with the same doc_id count as one document: what they share among
+    themselves stays. Rows without an id come after all others. n_chars, if there is such
     a column, follows the new text.
     """
-    wrapped = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("owner"),
-        F.split(text_of(), LINE_END, -1).alias("lines"),
-    )
-    windows = wrapped.where(F.size("lines") >= WINDOW).select(
+    key = (F.coalesce("doc_id", F.lit(2**63 - 1)).alias("owner"), F.xxhash64("text").alias("key"))
+    wrapped = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *key)
+    lines = docs.select(*key, _lines(text_of()).alias("lines"))
+    windows = lines.where(F.size("lines") >= WINDOW).select(
         "owner",
+        "key",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1)),
@@ -84,17 +99,22 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     covered = materialize(
         windows.join(broadcast_if_small(repeated), "hash")
         .where(F.col("owner") > F.col("first"))
-        .groupBy(F.col("owner").alias("its_owner"))
+        .groupBy(F.col("owner").alias("its_owner"), F.col("key").alias("its_key"))
         .agg(F.sort_array(F.collect_set("at")).alias("starts")),
         "covered_lines",
     )
     cut = (
         wrapped.join(
-            broadcast_if_small(covered, 20_000), F.col("owner") == F.col("its_owner"), "left"
+            covered,
+            (F.col("owner") == F.col("its_owner")) & (F.col("key") == F.col("its_key")),
+            "left",
         )
         .withColumn("left", F.when(
             F.col("starts").isNotNull(),
-            let(F.col("lines"), lambda lines: _without(lines, F.col("starts"), min_chars)),
+            F.nullif(
+                let(_lines(F.col("doc.text")), lambda lines: _without(lines, F.col("starts"), min_chars)),
+                F.col("doc.text"),
+            ),
         ))
         .where("left IS NULL OR left != ''")
     )
