@@ -109,13 +109,14 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
             (F.col("owner") == F.col("its_owner")) & (F.col("key") == F.col("its_key")),
             "left",
         )
-        .withColumn("left", F.when(
+        # As a generated row the text is made once, not again for every use.
+        .select("doc", F.explode(F.array(F.when(
             F.col("starts").isNotNull(),
             F.nullif(
                 let(_lines(F.col("doc.text")), lambda lines: _without(lines, F.col("starts"), min_chars)),
                 F.col("doc.text"),
             ),
-        ))
+        ))).alias("left"))
         .where("left IS NULL OR left != ''")
     )
     text = F.coalesce("left", "doc.text")
