@@ -32,6 +32,14 @@ def _lines(text: Column) -> Column:
     )
 
 
+def _windows(lines: str) -> Column:
+    """A hash of every ``WINDOW`` consecutive lines, by the place of the first."""
+    firsts = F.slice(lines, F.lit(1), F.greatest(F.size(lines) - (WINDOW - 1), F.lit(0)))
+    return F.transform(
+        firsts, lambda line, at: F.xxhash64(line, *[F.get(lines, at + k) for k in range(1, WINDOW)])
+    )
+
+
 def _without(lines: Column, starts: Column, min_chars: int) -> Column:
     """The text of ``lines`` without long runs of windows that begin at ``starts``."""
     covered = F.array_sort(
@@ -80,16 +88,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     key = (F.coalesce("doc_id", F.lit(2**63 - 1)).alias("owner"), F.xxhash64("text").alias("key"))
     wrapped = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *key)
     lines = docs.select(*key, _lines(text_of()).alias("lines"))
-    windows = lines.where(F.size("lines") >= WINDOW).select(
-        "owner",
-        "key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1)),
-                lambda at: F.xxhash64(*[F.element_at("lines", at + k) for k in range(WINDOW)]),
-            )
-        ).alias("at", "hash"),
-    )
+    # Both passes over the windows read these hashes; the texts are split once.
+    hashed = materialize(lines.select("owner", "key", _windows("lines").alias("hashes")), "window_hashes")
+    windows = hashed.select("owner", "key", F.posexplode("hashes").alias("at", "hash"))
     repeated = materialize(
         windows.groupBy("hash")
         .agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
