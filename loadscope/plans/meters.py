@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadscope.functions import calendar as cal
 from loadscope.operators import windows as win
-from loadscope.operators.load import Y, kwh_total
+from loadscope.operators.load import MICRO_KWH, Y
 from loadscope.operators.stats import exact_quantiles, pearson
 from loadscope.plans import base
 from loadscope.plans.profiles import ENRICHED_READINGS_SQL, enriched_readings
@@ -192,38 +192,32 @@ def meter_weather_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def segment_load_long(enriched: DataFrame, segment_type: str, column: str) -> DataFrame:
-    """Daily per-household load of each segment value on the full day grid.
+def segment_load_long(daily: DataFrame, segment_type: str, column: str) -> DataFrame:
+    """Daily per-household load of each value of ``column`` on the full day grid.
 
-    The grid is made by pivoting segment values into columns per day and
-    unpivoting again, so a (day, segment) pair without readings comes back
-    as a null load instead of being absent. The pivot values are the
-    segment's distinct labels, a small bounded domain.
+    ``daily`` holds energy and meters per day and segment. Every day is paired
+    with every label, so a day on which a segment has no readings comes back
+    as a null load instead of being absent.
     """
-    seg = enriched.where(F.col(column).isNotNull())
-    values = sorted(r[0] for r in seg.select(column).distinct().collect())
-    days = enriched.select("day").distinct()
-    if not values:
-        return days.select(
-            F.lit(segment_type).alias("segment_type"), F.lit(None).cast("string").alias("segment"), "day",
-            F.lit(None).cast("double").alias(Y),
-        ).where(F.lit(False))
-    wide = (
-        seg.groupBy("day").pivot(column, values)
-        .agg(F.try_divide(kwh_total("energy_sum"), F.count(F.lit(1))).alias("y"))
+    loads = daily.where(F.col(column).isNotNull()).groupBy("day", F.col(column).alias("segment")).agg(
+        F.try_divide(F.sum("micro_kwh").cast("double") / MICRO_KWH, F.sum("meters")).alias(Y)
+    )
+    grid = daily.select("day").distinct().crossJoin(loads.select("segment").distinct())
+    return grid.join(loads, ["day", "segment"], "left").select(
+        F.lit(segment_type).alias("segment_type"), "segment", "day", Y
     )
-    wide = days.join(wide, "day", "left")
-    return wide.select(
-        F.lit(segment_type).alias("segment_type"),
-        "day",
-        F.explode(F.array(*[F.struct(F.lit(v).alias("segment"), F.col(f"`{v}`").alias(Y)) for v in values])).alias("s"),
-    ).select("segment_type", "s.segment", "day", f"s.{Y}")
 
 
 def segment_trend_table(spark: SparkSession, folder: str, width: int = 30) -> DataFrame:
-    enriched = enriched_readings(spark, folder).select("LCLid", "day", "energy_sum", "Acorn_grouped", "stdorToU")
-    long = segment_load_long(enriched, "acorn", "Acorn_grouped").unionByName(
-        segment_load_long(enriched, "tariff", "stdorToU")
+    """Trailing means per segment; the readings are read once, into daily sums."""
+    path = f"{run_dir(spark, 'segment_trends')}/daily"
+    enriched_readings(spark, folder).groupBy("day", "Acorn_grouped", "stdorToU").agg(
+        F.sum(F.round(F.col("energy_sum") * MICRO_KWH).cast("long")).alias("micro_kwh"),
+        F.count(F.lit(1)).alias("meters"),
+    ).write.parquet(path)
+    daily = spark.read.parquet(path)
+    long = segment_load_long(daily, "acorn", "Acorn_grouped").unionByName(
+        segment_load_long(daily, "tariff", "stdorToU")
     )
     return win.trailing_mean(long, ["segment_type", "segment"], "day", Y, width, "rolling_mean_30")
 

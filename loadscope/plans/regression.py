@@ -9,14 +9,16 @@ model train inside Spark tasks (see ``loadscope.models.network``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.functions import calendar as cal
-from loadscope.models import linear, network
+from loadscope.models import boosting, linear, network
 from loadscope.models.knn import knn_predict
 from loadscope.models.split import seeded_split, standardized, train_stats
 from loadscope.operators import enrich
@@ -24,7 +26,7 @@ from loadscope.operators.load import Y
 from loadscope.operators.stats import regression_metric_columns
 from loadscope.plans import base
 from loadscope.plans.profiles import enriched_readings
-from loadscope.session import run_dir
+from loadscope.session import path_exists, run_dir, store_dir
 from loadscope.sources.results import ResultsTable
 
 FEATURES = ["is_holiday", "temperatureHigh", "season_code"]
@@ -113,23 +115,10 @@ def fit_random_forest(rows: DataFrame, trees: int = 100, depth: int = 20):
     return _mllib(rows, est)
 
 
-def fit_boosting(rows: DataFrame, rounds: int = 100, rate: float = 0.1, depth: int = 3):
-    """Squared-loss boosting that starts from the training mean.
-
-    MLlib fits each tree to twice the residual, so the step is halved to
-    match a learning rate on the residual itself; the label is centred on
-    the training mean, which is added back to the predictions.
-    """
-    mean = rows.where(F.col("split") == "train").agg(F.avg("actual")).first()[0]
-    centred = rows.withColumn("_label", F.col("actual") - F.lit(mean))
-    est = GBTRegressor(labelCol="_label", featuresCol="features", maxIter=rounds, stepSize=rate / 2,
-                       maxDepth=depth, seed=SEED)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=Z, outputCol="features"), est])
-    model = pipe.fit(centred.where(F.col("split") == "train"))
-    preds = model.transform(centred.where(F.col("split") == "test")).select(
-        *KEYS, (F.col("prediction") + F.lit(mean)).alias("predicted")
-    )
-    return _with_predictions(rows, preds), (model, mean)
+def fit_boosting(rows: DataFrame, penalty: float = 0.0):
+    """Squared-loss boosting from the training mean, with an L2 leaf ``penalty``."""
+    model = boosting.fit_boosted_grid(rows.where(F.col("split") == "train"), Z, "actual", penalty=penalty)
+    return _with_predictions(rows, boosting.predict(model, rows.where(F.col("split") == "test"), KEYS)), model
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,9 +130,8 @@ def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    """Regularized boosting; without a regularized-boosting library installed this
-    runs the squared-loss booster and is reported as a substitute."""
-    return fit_boosting(split_rows(spark, folder))[0]
+    """Boosted trees whose leaves shrink by an L2 penalty of 1."""
+    return fit_boosting(split_rows(spark, folder), penalty=1.0)[0]
 
 
 def knn_regression(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -186,7 +174,7 @@ MODEL_FITTERS = {
     "Lasso": None,
     "RandomForest": lambda rows: fit_random_forest(rows)[0],
     "GradientBoosting": lambda rows: fit_boosting(rows)[0],
-    "XGBoost (substitute: GradientBoosting)": lambda rows: fit_boosting(rows)[0],
+    "XGBoost (substitute: GradientBoosting)": lambda rows: fit_boosting(rows, penalty=1.0)[0],
     "KNN": lambda rows: _with_predictions(rows, knn_predict(
         rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), Z, KEYS, "actual")),
     "NeuralNetwork": lambda rows: _with_predictions(rows, network.predict(
@@ -216,6 +204,7 @@ def compare_models(rows: DataFrame) -> DataFrame:
             r = preds.where(F.col("split") == "test").agg(*regression_metric_columns("actual", "predicted")).first()
             out.append((name, SCHEMA_VERSION, "ok", r["mse"], r["rmse"], r["mae"], r["r2"]))
         except Exception:  # a model failure is reported, not raised
+            logging.getLogger(__name__).exception("%s could not be fitted or scored", name)
             out.append((name, SCHEMA_VERSION, "failed", None, None, None, None))
     return spark.createDataFrame(
         out, "model_type string, data_schema_version string, status string, mse double, rmse double, mae double, r2 double"
@@ -225,7 +214,7 @@ def compare_models(rows: DataFrame) -> DataFrame:
 def regression_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Eight regressors on one split, scored on test rows and logged to a results table."""
     scores = compare_models(split_rows(spark, folder))
-    table = ResultsTable(spark, run_dir(spark, "model_scores"))
+    table = ResultsTable(spark, store_dir(spark, "model_scores", folder))
     runs = scores.where(F.col("status") == "ok").select(
         F.monotonically_increasing_id().alias("run_id"), "model_type", "data_schema_version",
         "mse", "rmse", "mae", "r2", F.current_timestamp().alias("logged_at"),
@@ -261,8 +250,15 @@ def fit_segment_model(spark: SparkSession, folder: str) -> DataFrame:
     return _coefficients(spark, SEGMENT_FEATURES, b, w, m.n)
 
 
+def _segment_model_path(spark: SparkSession, folder: str) -> str:
+    return f"{store_dir(spark, 'segment_model', folder)}/coefficients"
+
+
 def segment_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_segment_model(spark, folder)
+    """Fit the pooled model and store its coefficients for ``batch_predict``."""
+    coefficients = fit_segment_model(spark, folder)
+    save_segment_model(coefficients, _segment_model_path(spark, folder))
+    return coefficients
 
 
 def save_segment_model(coefficients: DataFrame, path: str) -> None:
@@ -284,9 +280,13 @@ def score_segments(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and store the pooled segment model, then score every enriched reading from the store."""
-    path = f"{run_dir(spark, 'segment_model')}/coefficients"
-    save_segment_model(fit_segment_model(spark, folder), path)
+    """Score every enriched reading with the model that ``segment_regression`` stored.
+
+    Only when none was ever stored is that job run first.
+    """
+    path = _segment_model_path(spark, folder)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        segment_regression(spark, folder)
     return score_segments(segment_rows(spark, folder), path)
 
 
@@ -310,12 +310,17 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     outputs = []
     forest = fit_random_forest(rows)[1]
     forest.write().overwrite().save(f"{root}/RandomForest")
-    boost, mean = fit_boosting(rows)[1]
-    boost.write().overwrite().save(f"{root}/GradientBoosting")
-    for name, model, shift in (("RandomForest", forest, 0.0), ("GradientBoosting", boost, mean)):
-        loaded = PipelineModel.load(f"{root}/{name}")
-        a = model.transform(original_z).select(*KEYS, (F.col("prediction") + F.lit(shift)).alias("predicted_original"))
-        b = loaded.transform(restored_z).select(*KEYS, (F.col("prediction") + F.lit(shift)).alias("predicted_restored"))
+    loaded_forest = PipelineModel.load(f"{root}/RandomForest")
+    a = forest.transform(original_z).select(*KEYS, F.col("prediction").alias("predicted_original"))
+    b = loaded_forest.transform(restored_z).select(*KEYS, F.col("prediction").alias("predicted_restored"))
+    outputs.append(a.join(b, KEYS).withColumn("model_type", F.lit("RandomForest")))
+
+    for name, penalty in (("GradientBoosting", 0.0), ("XGBoost (substitute: GradientBoosting)", 1.0)):
+        boosted = fit_boosting(rows, penalty)[1]
+        path = f"{root}/boosting_penalty_{penalty:g}"
+        boosting.save(boosted, path, spark)
+        a = boosting.predict(boosted, original_z, KEYS).withColumnRenamed("predicted", "predicted_original")
+        b = boosting.predict(boosting.load(path, spark), restored_z, KEYS).withColumnRenamed("predicted", "predicted_restored")
         outputs.append(a.join(b, KEYS).withColumn("model_type", F.lit(name)))
 
     m = linear.moments(train, Z, "actual")
