@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Season of each calendar month: Dec-Feb Winter, Mar-May Spring,
-# Jun-Aug Summer, Sep-Nov Fall.
-SEASON_OF_MONTH = {
-    1: "Winter", 2: "Winter", 3: "Spring", 4: "Spring", 5: "Spring", 6: "Summer",
-    7: "Summer", 8: "Summer", 9: "Fall", 10: "Fall", 11: "Fall", 12: "Winter",
-}
-
 # Alphabetical label codes used as numeric model features.
 SEASON_CODES = {"Fall": 0, "Spring": 1, "Summer": 2, "Winter": 3}
 ACORN_CODES = {"Adversity": 0, "Affluent": 1, "Comfortable": 2}

@@ -2,8 +2,8 @@
 
 Daily models predict normalized load from the holiday flag, the day's high
 temperature and the season code. Closed-form fits (least squares, ridge,
-lasso) solve small systems built from one distributed aggregate; trees use
-Spark MLlib; neighbours use grid candidate joins; networks and the kernel
+lasso) solve small systems built from one distributed aggregate, and boosted
+trees grow on such an aggregate; the forest uses Spark MLlib; neighbours use grid candidate joins; networks and the kernel
 model train inside Spark tasks (see ``loadscope.models.network``).
 """
 
