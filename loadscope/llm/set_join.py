@@ -135,12 +135,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Node:
     """A stretch of n-grams that the sets from ``low`` to ``high`` have in common."""
 
-    __slots__ = ("start", "stop", "low", "high", "shortest", "longest", "children")
+    __slots__ = ("start", "stop", "low", "high", "shortest", "longest", "children", "linked")
 
     def __init__(self, start, stop, low, high, lengths):
         self.start, self.stop, self.low, self.high = start, stop, low, high
         self.shortest, self.longest = lengths[low:high].min(), lengths[low:high].max()
         self.children = []
+        self.linked = high - low == 1  # whether links hold all these sets together
 
 
 def _tree(sets: list[np.ndarray], common: np.ndarray, lengths: np.ndarray) -> list[_Node]:
@@ -167,6 +168,14 @@ def _tree(sets: list[np.ndarray], common: np.ndarray, lengths: np.ndarray) -> li
     return roots
 
 
+def _drop_passed(nodes: list[_Node], i: int) -> None:
+    """Forget the first nodes, whose sets all come before set i + 1."""
+    passed = 0
+    while passed < len(nodes) and nodes[passed].high <= i + 1:
+        passed += 1
+    del nodes[:passed]
+
+
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of ``sets`` the first one that links lead to.
 
@@ -174,7 +183,8 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     into a prefix tree in that order. Each set walks the tree; the overlap
     with a stretch counts for all sets below it. A subtree is left when even
     a match of everything that remains on both sides would be too little, or
-    when it holds only sets before this one. Sets already linked are skipped.
+    when it holds only sets before this one, or when links hold all its sets and
+    this one together: a group of near copies is walked through once.
     """
     n = len(sets)
     parent = np.arange(n)
@@ -201,33 +211,39 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         differ = np.flatnonzero(ranked[i][:m] != ranked[i + 1][:m])
         common[i] = differ[0] if len(differ) else m
     roots = _tree(ranked, common, lengths)
-    has = np.zeros(len(grams) + 1, np.int64)
+    has = np.zeros(len(grams), bool)
     for i in range(n - 1):
         size = int(lengths[i])
-        has[:] = 0
-        has[ranked[i]] = 1
-        upto = np.cumsum(has)
+        has[ranked[i]] = True
+        _drop_passed(roots, i)
         todo = [(node, 0) for node in roots]
+        walked = []
         while todo:
             node, overlap = todo.pop()
-            if node.high <= i + 1 or node.shortest * percent > size * 100 or node.longest * 100 < size * percent:
+            if node.shortest * percent > size * 100 or node.longest * 100 < size * percent:
                 continue
-            if node.high - node.low == 1 and root(order[node.low]) == root(order[i]):
+            if node.linked and root(order[node.low]) == root(order[i]):
                 continue
             stretch = ranked[node.low][node.start : node.stop]
             if len(stretch):
-                overlap += int(has[stretch].sum())
-                left = size - int(upto[stretch[-1]])
+                overlap += int(np.count_nonzero(has[stretch]))
+                left = size - int(np.searchsorted(ranked[i], stretch[-1], side="right"))
             else:
                 left = size
             most = overlap + min(left, int(node.longest) - node.stop)
             if (100 + percent) * most < percent * (size + max(int(node.shortest), node.stop)):
                 continue
             if node.children:
+                _drop_passed(node.children, i)
                 todo.extend((child, overlap) for child in node.children)
-            elif node.low > i:
+                walked.append(node)
+            else:
                 a, b = root(order[i]), root(order[node.low])
                 parent[max(a, b)] = min(a, b)
+        for node in reversed(walked):  # children come before their parents
+            to = root(order[node.children[0].low])
+            node.linked = all(child.linked and root(order[child.low]) == to for child in node.children)
+        has[ranked[i]] = False
     return np.array([root(i) for i in range(n)])
 
 
@@ -252,8 +268,8 @@ def _chosen_sets(length: int):
                 if len(found) and _set_key(found) == wanted[i]:
                     keep.append(i)
                     grams.append(found.tobytes())
-            rest = batch.select(["set_key", "area", "blocks"]).take(pa.array(keep, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(grams, pa.binary())], ["set_key", "area", "blocks", "grams"])
+            rest = batch.select(["set_key", "areas"]).take(pa.array(keep, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(grams, pa.binary())], ["set_key", "areas", "grams"])
 
     return run
 
@@ -271,8 +287,9 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
        they share one among the rarest n-grams of each. Postings are counted
        by n-gram, and each set keeps only its rarest shared ones. Most
        documents share none and are done.
-    3. Sets that meet at an n-gram form areas (connected components); no pairs
-       are written. Similar sets always lie in the same area.
+    3. Every such n-gram leads to one of its sets, its hub. The sets that lead
+       to one hub form an area; no pairs are written. Similar sets share an
+       area. A set may lie in several, yet areas do not grow by chains.
     4. Each area is joined exactly in a prefix tree. An area with more than
        ``BLOCK`` n-grams is cut into blocks, and every two blocks are joined.
     5. The links found give the final components.
@@ -319,20 +336,24 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
         "rare_shared",
     )
     hubs = signs.groupBy("gram").agg(F.min("set_key").alias("b"))
-    areas = materialize(
-        connected_components(signs.join(hubs, "gram").select(F.col("set_key").alias("a"), "b")), "areas"
+    areas = materialize(signs.join(hubs, "gram").select("set_key", F.col("b").alias("area")).distinct(), "areas")
+    members = areas.join(classes, "set_key")
+    sized = members.groupBy("area").agg(
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("sets")
     )
-    members = areas.withColumnRenamed("node", "set_key").join(classes, "set_key")
-    sized = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     wanted = materialize(
-        members.join(sized, "component")
-        .select("set_key", F.col("component").alias("area"), "blocks", F.col("stands").alias("wanted_id")),
+        members.join(sized.where("sets > 1"), "area")
+        .groupBy("set_key", F.col("stands").alias("wanted_id"))
+        .agg(F.collect_list(F.struct("area", "blocks")).alias("areas")),
         "wanted_sets",
     )
     chosen = rows.join(
         broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted_id"))
-    ).select("set_key", "area", "blocks", "text")
-    full = chosen.mapInArrow(_chosen_sets(length), "set_key long, area long, blocks int, grams binary")
+    ).select("set_key", "areas", "text")
+    full = (
+        chosen.mapInArrow(_chosen_sets(length), "set_key long, areas array<struct<area: long, blocks: int>>, grams binary")
+        .select("set_key", "grams", F.inline("areas"))
+    )
     mine = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
