@@ -141,7 +141,7 @@ class _Node:
         self.start, self.stop, self.low, self.high = start, stop, low, high
         self.shortest, self.longest = lengths[low:high].min(), lengths[low:high].max()
         self.children = []
-        self.linked = high - low == 1  # whether links hold all these sets together
+        self.linked = high - low == 1  # whether links hold all sets still to come together
 
 
 def _tree(sets: list[np.ndarray], common: np.ndarray, lengths: np.ndarray) -> list[_Node]:
@@ -222,7 +222,7 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             node, overlap = todo.pop()
             if node.shortest * percent > size * 100 or node.longest * 100 < size * percent:
                 continue
-            if node.linked and root(order[node.low]) == root(order[i]):
+            if node.linked and root(order[node.high - 1]) == root(order[i]):
                 continue
             stretch = ranked[node.low][node.start : node.stop]
             if len(stretch):
@@ -240,9 +240,9 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             else:
                 a, b = root(order[i]), root(order[node.low])
                 parent[max(a, b)] = min(a, b)
-        for node in reversed(walked):  # children come before their parents
-            to = root(order[node.children[0].low])
-            node.linked = all(child.linked and root(order[child.low]) == to for child in node.children)
+        for node in reversed(walked):  # children before parents; the last set is never dropped
+            to = root(order[node.high - 1])
+            node.linked = all(child.linked and root(order[child.high - 1]) == to for child in node.children)
         has[ranked[i]] = False
     return np.array([root(i) for i in range(n)])
 
