@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by windows of three lines."""
+"""Passages that repeat within and across documents, found by windows of three lines."""
 
 from __future__ import annotations
 
@@ -40,10 +40,10 @@ def _windows(lines: str) -> Column:
     )
 
 
-def _without(lines: Column, starts: Column, min_chars: int) -> Column:
-    """The text of ``lines`` without long runs of windows that begin at ``starts``."""
+def _without(lines: Column, spans: Column, min_chars: int) -> Column:
+    """The text of ``lines`` without long runs of the lines in ``spans``."""
     covered = F.array_sort(
-        F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + (WINDOW - 1)))))
+        F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["begin"], s["end"] - 1))))
     )
     begins = lambda at: F.filter(at, lambda p, i: (i == 0) | (F.get(at, i - 1) < p - 1))
     ends = lambda at: F.filter(at, lambda p, i: (i == F.size(at) - 1) | (F.get(at, i + 1) > p + 1))
@@ -68,11 +68,11 @@ def _without(lines: Column, starts: Column, min_chars: int) -> Column:
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Cut passages out of ``docs`` that an earlier document already has.
+    """Cut passages out of ``docs`` that stand earlier in them or in another document.
 
     Texts are cut into lines, and every three consecutive lines are hashed.
-    Among documents with the same window the one with the smallest doc_id
-    keeps it; in the others the window's lines are covered. Covered lines that
+    Of all places with the same window, the first one in the document with the
+    smallest doc_id keeps it; at the others its lines are covered. Covered lines that
     touch or overlap merge into one passage, and a passage of at least
     ``min_chars`` characters is removed. A document that loses all its text is
     dropped; every other document stays, in all its columns.
@@ -81,9 +81,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     documents share reaches the reducers as one row per task.
 
     Null and empty texts, and texts of fewer than three lines, stay as they
-    are. Rows with the same doc_id count as one document: what they share among
-    themselves stays. Rows without an id come after all others. n_chars, if there is such
-    a column, follows the new text.
+    are. Rows with the same doc_id and the same text count as one document. Rows
+    without an id come after all others. n_chars, if there is such a column,
+    follows the new text.
     """
     key = (F.coalesce("doc_id", F.lit(2**63 - 1)).alias("owner"), F.xxhash64("text").alias("key"))
     wrapped = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *key)
@@ -93,15 +93,24 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     windows = hashed.select("owner", "key", F.posexplode("hashes").alias("at", "hash"))
     repeated = materialize(
         windows.groupBy("hash")
-        .agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-        .where("first < last").select("hash", "first"),
+        .agg(F.min("owner").alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("hash", "first"),
         "repeated_windows",
     )
+    places = materialize(windows.join(broadcast_if_small(repeated), "hash"), "repeated_places")
+    kept = materialize(
+        places.where("owner = first").groupBy("hash").agg(F.min(F.struct("key", "at")).alias("kept")),
+        "kept_windows",
+    )
+    same_text = (F.col("owner") == F.col("first")) & (F.col("key") == F.col("kept.key"))
+    # A window that overlaps the kept one covers only the lines after it.
+    begin = F.when(same_text, F.greatest("at", F.col("kept.at") + WINDOW)).otherwise(F.col("at"))
     covered = materialize(
-        windows.join(broadcast_if_small(repeated), "hash")
-        .where(F.col("owner") > F.col("first"))
+        places.join(broadcast_if_small(kept), "hash")
+        .withColumns({"begin": begin, "end": F.col("at") + WINDOW})
+        .where("begin < end")
         .groupBy(F.col("owner").alias("its_owner"), F.col("key").alias("its_key"))
-        .agg(F.sort_array(F.collect_set("at")).alias("starts")),
+        .agg(F.collect_set(F.struct("begin", "end")).alias("spans")),
         "covered_lines",
     )
     cut = (
@@ -112,9 +121,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
         )
         # As a generated row the text is made once, not again for every use.
         .select("doc", F.explode(F.array(F.when(
-            F.col("starts").isNotNull(),
+            F.col("spans").isNotNull(),
             F.nullif(
-                let(_lines(F.col("doc.text")), lambda lines: _without(lines, F.col("starts"), min_chars)),
+                let(_lines(F.col("doc.text")), lambda lines: _without(lines, F.col("spans"), min_chars)),
                 F.col("doc.text"),
             ),
         ))).alias("left"))

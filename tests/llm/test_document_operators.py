@@ -83,6 +83,16 @@ def test_repeated_passage_is_cut_once(docs, none):
     assert without_repeated_lines(none).count() == 0
 
 
+def test_passage_repeated_in_one_document_is_cut(spark):
+    rng = random.Random(5)
+    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(10)) + "\n"
+    passage = "".join(line() for _ in range(4))
+    a, b, c, d = (line() for _ in range(4))
+    rows = [(1, a + passage + b + passage + c), (2, d + passage), (3, passage * 3), (4, a * 9)]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: a + passage + b + c, 2: d, 4: a * 3}
+
+
 def test_similar_documents(docs, none):
     sets = []
     for row in ROWS:
