@@ -90,7 +90,27 @@ def test_passage_repeated_in_one_document_is_cut(spark):
     a, b, c, d = (line() for _ in range(4))
     rows = [(1, a + passage + b + passage + c), (2, d + passage), (3, passage * 3), (4, a * 9)]
     kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: a + passage + b + c, 2: d, 4: a * 3}
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: a + passage + b + c, 2: d, 4: a}
+
+
+def test_passage_is_cut_wherever_it_begins_and_in_any_script(spark):
+    rng = random.Random(6)
+    plain = lambda n: " ".join("".join(rng.choices("ABCDEFGH", k=6)) for _ in range(n))
+    han = lambda n: "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(n))
+    menu = "Home\nNews\n\nContact us\n"
+    texts, left = [], {}
+    for make, n, blank in [(plain, 23, " ")] * 20 + [(han, 160, "")] * 5:
+        passage = make(n)
+        for first in (True, False):
+            before, after = make(20) + blank, make(20)
+            left[len(texts)] = before + (passage + blank if first else "") + after
+            texts.append(before + passage + blank + after)
+    for first in (True, False):
+        before, after = plain(9) + "\n", plain(9)
+        left[len(texts)] = before + (menu if first else "") + after
+        texts.append(before + menu + after)
+    kept = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == left
 
 
 def test_similar_documents(docs, none):
