@@ -6,15 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.llm.benchmark_overlap import benchmark_overlap
+from loadscope.llm.centroid_clusters import cluster_centroids
 from loadscope.llm.curriculum_mix import mix_sources
 from loadscope.llm.exact_copies import exact_copies
 from loadscope.llm.main_text import extract_main_text
 from loadscope.llm.personal_data import BASE, personal_data
 from loadscope.llm.repeated_lines import without_repeated_lines
 from loadscope.llm.set_join import similar_documents
+from loadscope.llm.source_audit import source_divergence
 from loadscope.llm.toxicity import fit_toxicity, toxicity_scores
+from loadscope.llm.url_templates import judge_urls
 from loadscope.llm.warc import page_of, read_warc, write_warc
 
+#: Which pages the URL filter always takes or leaves.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -99,3 +111,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its main text and how long that is."""
     return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: its cluster, and how far it lies from the centroid."""
+    return cluster_centroids(_table(spark, folder, "embeddings"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from its language and other sources."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether its URL is allowed, and the rule that says so."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
