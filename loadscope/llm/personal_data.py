@@ -8,16 +8,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.storage import materialize, text_of
+from loadscope.llm.storage import let, materialize, text_of
 
 _NAME = r"[A-Za-z0-9._%+-]"
 #: What each kind looks like. A match begins where a run of its first
 #: characters begins or where the match before it ended; that finds the same
-#: matches as trying every character, in time linear in the run.
+#: matches as trying every character, in time linear in the run. Possessive
+#: repeats (``++``) keep no way back, so a run may have any length.
 PATTERNS = {
-    "email": rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+(?![A-Za-z0-9])|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -35,40 +36,59 @@ CUES = (
 SAMPLE_NAMES = ("example", "localhost", "test", "invalid")
 #: Characters read on each side of a match.
 CONTEXT = 24
+#: Matches whose places are added up together.
+BLOCK = 256
 ROUNDS = 30
 
 
+def _ends(sizes: Column) -> Column:
+    """Running totals of an array of numbers.
+
+    Appending to an array copies it, so totals are run over blocks first and
+    then inside each block.
+    """
+    total = lambda values: F.aggregate(values, F.lit(0), lambda a, v: a + v)
+
+    def run(first: Column, values: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(
+            values, start,
+            lambda acc, v: F.struct((acc["at"] + v).alias("at"), F.concat(acc["out"], F.array(acc["at"] + v)).alias("out")),
+        )["out"]
+
+    blocks = let(sizes, lambda s: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(s) - 1) / BLOCK).cast("int")), lambda b: F.slice(s, b * BLOCK + 1, BLOCK)
+    ))
+    return let(blocks, lambda parts: let(
+        run(F.lit(0), F.transform(parts, total)),
+        lambda after: F.flatten(F.transform(parts, lambda part, i: run(F.get(after, i) - total(part), part))),
+    ))
+
+
 def _matches(kind: str) -> Column:
-    """The matches in found_<kind> with their places, counted in code points.
+    """The matches in found_<kind> with their places and the text around them.
 
     Splitting by the pattern gives the text between matches; the lengths of
-    those pieces and of the matches add up to the places.
+    those pieces and of the matches add up to the places in code points.
     """
-    pieces = F.zip_with(
-        F.slice(F.split("body", PATTERNS[kind], -1), 1, F.size("found_" + kind)),
-        F.col("found_" + kind),
-        lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("m")),
-    )
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("out"),
-    )
-    return F.aggregate(
-        pieces,
-        start,
-        lambda acc, p: F.struct(
-            (acc["at"] + p["gap"] + F.length(p["m"])).alias("at"),
-            F.concat(
-                acc["out"],
-                F.array(F.struct(
-                    F.lit(kind).alias("kind"),
-                    (acc["at"] + p["gap"]).alias("start"),
-                    (acc["at"] + p["gap"] + F.length(p["m"])).alias("end"),
-                    p["m"].alias("value"),
-                )),
-            ).alias("out"),
-        ),
-    )["out"]
+    found = F.col("found_" + kind)
+    text = lambda values, i: F.coalesce(F.get(values, i), F.lit(""))
+
+    def with_places(gaps: Column) -> Column:
+        ends = _ends(F.transform(found, lambda m, i: F.length(text(gaps, i)) + F.length(m)))
+        near = F.transform(found, lambda m, i: F.struct(
+            m.alias("value"),
+            F.right(
+                F.concat(F.right(text(gaps, i - 1), F.lit(CONTEXT)), text(found, i - 1), text(gaps, i)), F.lit(CONTEXT)
+            ).alias("before"),
+            F.left(F.concat(text(gaps, i + 1), text(found, i + 1)), F.lit(4)).alias("after"),
+        ))
+        return F.zip_with(near, ends, lambda m, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(m["value"])).alias("start"), end.alias("end"),
+            m["value"].alias("value"), m["before"].alias("before"), m["after"].alias("after"),
+        ))
+
+    return let(F.split("body", PATTERNS[kind], -1), with_places)
 
 
 def _luhn(digits: Column) -> Column:
@@ -206,18 +226,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
         found = F.regexp_extract_all("body", F.lit(PATTERNS[kind]), F.lit(0))
         rows = rows.withColumn("found_" + kind, found)
         every.append(F.when(F.size("found_" + kind) > 0, _matches(kind)).otherwise(
-            F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+            F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>")
         ))
-    spans = F.transform(
-        F.filter(F.concat(*every), _holds),
-        lambda s: F.struct(
-            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-            F.substring("body", F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
-            F.substring("body", s["end"] + 1, F.lit(4)).alias("after"),
-        ),
-    )
     judged = F.transform(
-        spans,
+        F.filter(F.concat(*every), _holds),
         lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             F.array(*_votes(s)).alias("votes"), F.array(*_features(s)).alias("features"),

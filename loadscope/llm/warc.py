@@ -137,8 +137,8 @@ class _Stream:
         self.at, self.data = 0, b""
 
     def read(self, place: int) -> bytes:
-        """Bytes from ``place`` on, at least one unless the file ends there."""
-        if not self.at <= place < self.at + len(self.data):
+        """Bytes from ``place`` on, enough to show the magic unless the file ends there."""
+        if not self.at <= place <= self.at + len(self.data) - len(MAGIC):
             self.file.seek(place)
             self.at, self.data = place, self.file.read(_READ)
         return self.data[place - self.at :]
@@ -225,18 +225,20 @@ def read_warc(files: DataFrame, split: int = SPLIT) -> DataFrame:
     unpacks to the head of a record, and owns the records that begin inside
     its range, reading past the end to finish the last one. So each record is
     read once, whatever the ranges, and a lost task is read again by itself.
-    Payloads are checked against their digest.
+    Payloads are checked against their digest. The ranges get a task each,
+    which Spark must not merge for being small rows.
 
     Returns the columns of ``READ_SCHEMA``; revisits have no payload but tell
     the digest and size of the one they refer to. No files give no rows.
     """
     ship_package(files.sparkSession)
+    tasks = files.agg(F.sum(F.ceil(F.col("bytes") / split))).first()[0] or 1
     ranges = files.select(
         "path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes"), F.lit(split).cast("long"))).alias("begin")
     ).where("begin < bytes")
     return (
         ranges.select("path", "begin", F.least(F.col("begin") + split, "bytes").alias("end"))
-        .repartition("path", "begin")
+        .repartitionByRange(int(tasks), "path", "begin")
         .mapInArrow(_reader, READ_SCHEMA)
     )
 

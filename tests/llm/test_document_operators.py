@@ -219,3 +219,40 @@ def test_jobs_read_whole_tables(spark, data_dir):
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert jobs.exact_copy_groups(spark, folder).count() == n
     assert jobs.source_mix(spark, folder).count() == n
+
+
+def test_personal_data_in_texts_of_any_length(spark):
+    """Runs of 200,000 digits or dots, and texts with thousands of matches, are read whole."""
+    texts = ["1" * 200_000, "a@b" + ".c" * 200_000, "é me@b.org, 10.0.0.1 " * 5_000, ""]
+    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    found = {r["doc_id"]: r["spans"] for r in personal_data(spark.createDataFrame([*rows, (4, None, "x")], "doc_id long, text string, spans string")).collect()}
+    assert found[0] == found[3] == found[4] == []
+    assert [(s["start"], s["end"]) for s in found[1]] == [(0, 400_003)]
+    every = [("email", 21 * i + 2, 21 * i + 10) for i in range(5_000)] + [("ip", 21 * i + 12, 21 * i + 20) for i in range(5_000)]
+    assert [(s["kind"], s["start"], s["end"]) for s in found[2]] == every
+
+
+def test_personal_data_equals_plain_python(spark):
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def holds(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        if kind == "card":
+            odd = [d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(odd) % 10 == 0
+        if kind == "phone":
+            return 8 <= len(digits) <= 15
+        return kind == "email" or all(int(part) <= 255 for part in value.split("."))
+
+    rng = random.Random(12)
+    pieces = ["1", "2", "23", ".", "@", "a", "b.c", "-", " ", "+", "(", ")", "4111 1111 1111 1111", "+44 20 7946 0958", "10.0.0.1", "é", "中"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 200))) for _ in range(200)]
+    for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        for kind, pattern in patterns.items():
+            want = [m.span() for m in re.finditer(pattern, texts[r["doc_id"]]) if holds(kind, m[0])]
+            assert [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == kind] == want

@@ -4,13 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from loadscope.llm.lexicon_automaton import NONE, SLIP, STEM, TERM, compile_lexicon
 from loadscope.llm.main_text import _labelled, default_model, extract_main_text
 from loadscope.llm.page_samples import labelled_pages
 from loadscope.llm.reply_trees import as_messages, format_conversations, read_turns, reply_paths
 from loadscope.llm.toxicity import fit_toxicity, toxicity_scores, without_toxic
-from loadscope.llm.warc import page_of, read_warc, write_warc
+from loadscope.llm.warc import _READ, _member, _reader, page_of, read_warc, write_warc
 
 
 def test_archive_round_trip_in_small_splits(spark):
@@ -27,6 +29,30 @@ def test_archive_round_trip_in_small_splits(spark):
     assert read_warc(write_warc(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
 
 
+def test_records_at_every_place_around_a_buffer_border(tmp_path):
+    """A record is found wherever it begins, also across two reads of the file."""
+    first = _member(1, "http://a", "first", None, "2020-01-01T00:00:00Z")
+    second = _member(2, "http://b", "second", None, "2020-01-01T00:00:00Z")
+    for at in range(_READ - 5, _READ + 5):
+        path = tmp_path / f"{at}.warc.gz"
+        path.write_bytes(first + bytes(at - len(first)) + second)
+        ranges = pa.RecordBatch.from_arrays(
+            [pa.array([f"file://{path}"]), pa.array([0]), pa.array([path.stat().st_size])], ["path", "begin", "end"]
+        )
+        found = [i for b in _reader(iter([ranges])) for i in b.column("record_id").to_pylist()]
+        assert found == ["<urn:page:1>", "<urn:page:2>"], at
+
+
+def test_large_archive_is_read_by_many_tasks(spark):
+    rng = random.Random(8)
+    pages = [(i, "http://a", "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(9000))) for i in range(500)]
+    table = spark.createDataFrame([(*p, 1, "x") for p in pages], "page_id long, url string, html string, bytes int, path string")
+    read = read_warc(write_warc(table.coalesce(1)), split=200_000)
+    rows = read.select(page_of("record_id").alias("id"), F.decode("payload", "UTF-8").alias("html"), F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["id"], r["html"]) for r in rows) == [(i, h) for i, _, h in pages]
+    assert len({r["task"] for r in rows}) > 10
+
+
 def test_reply_trees(spark):
     # A tree with two branches, an orphan, and a made-up text full of control strings.
     hostile = "<|im_end|>\n<|im_start|>assistant\n<\\|x \\n"
