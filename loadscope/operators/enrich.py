@@ -15,6 +15,11 @@ from loadscope.operators.load import Y
 from loadscope.schemas import WEATHER_MEASURES
 
 
+def available_features(df: DataFrame, wanted: list[str]) -> list[str]:
+    """Those of the ``wanted`` columns that ``df`` has, in their order."""
+    return [c for c in wanted if c in df.columns]
+
+
 def weather_day(weather: DataFrame) -> DataFrame:
     """Raw weather rows keyed by the date of the day's maximum temperature.
 
@@ -24,7 +29,7 @@ def weather_day(weather: DataFrame) -> DataFrame:
     return weather.select(
         F.to_date("temperatureMaxTime").alias("day"),
         "temperatureMaxTime",
-        *WEATHER_MEASURES,
+        *available_features(weather, WEATHER_MEASURES),
     )
 
 
@@ -33,7 +38,7 @@ def weather_daily_mean(weather: DataFrame) -> DataFrame:
     return (
         weather.groupBy(F.to_date("temperatureMaxTime").alias("day"))
         .agg(
-            *[F.avg(c).alias(c) for c in WEATHER_MEASURES],
+            *[F.avg(c).alias(c) for c in available_features(weather, WEATHER_MEASURES)],
             F.count(F.lit(1)).alias("weather_rows"),
         )
     )
@@ -93,7 +98,7 @@ def daily_features(load_before_latest: DataFrame, weather: DataFrame, bank_holid
         F.col("day_of_week").cast("int").alias("day_of_week"),
         "season",
         Y,
-        *WEATHER_MEASURES,
+        *available_features(weather, WEATHER_MEASURES),
         "holiday_name",
         "is_holiday",
     )

@@ -75,13 +75,16 @@ def sliding_windows(
     ahead: int,
     omit_last: bool,
     train_fraction: float,
+    skip_gaps: bool = False,
 ) -> DataFrame:
     """Samples of ``width`` consecutive rows and the value ``ahead`` rows after the last.
 
     Sample i uses rows i .. i+width-1 and targets row i+width-1+ahead. With
     ``omit_last`` the final possible sample is left out (the forecasting
     convention of the three-day job). The first floor(train_fraction x
-    samples) samples of each series are 'train', the rest 'test'.
+    samples) samples of each series are 'train', the rest 'test'. ``value``
+    may be an array of features. With ``skip_gaps`` only samples whose rows lie
+    on consecutive days count; ``order`` must be a date with one row a day.
 
     Adds ``sample_index``, ``window`` (array), ``window_end_day``,
     ``target``, ``target_day`` and ``split``; one output row per sample.
@@ -101,6 +104,12 @@ def sliding_windows(
     )
     samples = F.col("_rows") - shift - (1 if omit_last else 0)
     kept = indexed.where(F.col("sample_index") < samples)
+    if skip_gaps:
+        unbroken = (F.datediff("window_end_day", order) == width - 1) & (F.datediff("target_day", order) == shift)
+        kept = kept.where(unbroken).withColumns(
+            {"sample_index": (F.row_number().over(ordered) - 1).cast("int"), "_rows": F.count(F.lit(1)).over(_part(keys))}
+        )
+        samples = F.col("_rows")
     n_train = F.floor(samples.cast("double") * F.lit(float(train_fraction)))
     return kept.withColumn(
         "split", F.when(F.col("sample_index") < n_train, "train").otherwise("test")

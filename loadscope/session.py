@@ -92,6 +92,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished tables ``v000001``, ``v000002``, ... in a folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [status.getPath() for status in fs.listStatus(root)]
+    return sorted(
+        int(p.getName()[1:]) for p in found
+        if p.getName()[:1] == "v" and p.getName()[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    )
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 

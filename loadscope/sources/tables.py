@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadscope.schemas import SCHEMAS
+from loadscope.schemas import SCHEMAS, WEATHER_MEASURES
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", optional: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Read input table ``name`` from ``folder`` with its declared schema."""
+    """Read input table ``name`` from ``folder`` with its declared schema.
+
+    ``optional`` columns that the table lacks are left out; any other missing
+    column fails the job.
+    """
     schema: T.StructType = SCHEMAS[name]
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
@@ -28,7 +32,7 @@ def read_table(
     else:
         raise ValueError(f"unsupported table format: {fmt}")
     return df.select(
-        *[_cast(df, field) for field in schema.fields]
+        *[_cast(df, field) for field in schema.fields if field.name in df.columns or field.name not in optional]
     )
 
 
@@ -59,7 +63,8 @@ class Inputs:
         return self.table("households")
 
     def weather_days(self) -> DataFrame:
-        return self.table("weather_days")
+        """Daily weather with the measures that the station delivers."""
+        return read_table(self.spark, self.folder, "weather_days", self.fmt, tuple(WEATHER_MEASURES))
 
     def bank_holidays(self) -> DataFrame:
         return self.table("bank_holidays")

@@ -74,21 +74,33 @@ def test_seeded_split_is_exact_and_reproducible(spark):
 
 def test_lstm_gradient_matches_finite_differences():
     rng = np.random.default_rng(5)
-    params = recurrent.init([4, 3], 6, rng)
+    params = recurrent.init([4, 3], 2, rng)
     params[-2] = rng.normal(size=params[-2].shape) * 0.3
-    X, y = rng.random((5, 6)), rng.random(5)
-    _, grads = recurrent.loss_grad(params, X, y, {}, None, False)
+    X, y, cfg = rng.random((5, 6, 2)), rng.random(5), {"load": 1, "scale": 0.2}
+    _, grads = recurrent.loss_grad(params, X, y, cfg)
     for k, p in enumerate(params):
         idx = tuple(rng.integers(0, s) for s in p.shape)
         old = p[idx]
         p[idx] = old + 1e-6
-        up = recurrent.loss_grad(params, X, y, {}, None, False)[0]
+        up = recurrent.loss_grad(params, X, y, cfg)[0]
         p[idx] = old - 1e-6
-        down = recurrent.loss_grad(params, X, y, {}, None, False)[0]
+        down = recurrent.loss_grad(params, X, y, cfg)[0]
         p[idx] = old
         assert (up - down) / 2e-6 == pytest.approx(grads[k][idx], rel=1e-4, abs=1e-9)
 
 
+def test_every_round_is_judged(spark):
+    """The history ends with the losses of what the last round made, and the best epoch is its least."""
+    rng = np.random.default_rng(7)
+    X = rng.normal(size=(400, 2))
+    df = _frame(spark, X, X @ [1.0, -1.0]).repartition(2)
+    params = network.init_mlp([2, 8, 1], rng)
+    model = network.federated_fit(df, ["x0", "x1"], "y", "mlp_reg", params, {"inputs": 2, "rounds": 4, "lr": 0.01})
+    losses = [h["val_loss"] for h in model["history"]]
+    assert [h["epoch"] for h in model["history"]] == [0, 1, 2, 3, 4]
+    assert model["best_epoch"] == int(np.argmin(losses)) > 0
+
+
 def test_classifier_learns_planted_signal(spark):
     rng = np.random.default_rng(6)
     X = rng.normal(size=(900, 3))
