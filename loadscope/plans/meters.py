@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadscope.functions import calendar as cal
 from loadscope.operators import windows as win
-from loadscope.operators.load import MICRO_KWH, Y
+from loadscope.operators.load import MICRO_KWH, Y, kwh_total
 from loadscope.operators.stats import exact_quantiles, pearson
 from loadscope.plans import base
 from loadscope.plans.profiles import ENRICHED_READINGS_SQL, enriched_readings
@@ -118,6 +118,16 @@ FROM grid
 WINDOW w AS (PARTITION BY segment_type, segment ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)""",
 )
 
+SEGMENT_LOAD_PIVOT_SQL = base.with_sql(
+    ENRICHED_READINGS_SQL,
+    """, load AS (
+    SELECT day, Acorn_grouped AS g, sum(round(energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000 / count(DISTINCT LCLid) AS y
+    FROM enriched WHERE Acorn_grouped IN ('Adversity', 'Comfortable', 'Affluent') GROUP BY ALL)
+SELECT day, max(y) FILTER (g = 'Adversity') AS "Adversity", max(y) FILTER (g = 'Comfortable') AS "Comfortable",
+       max(y) FILTER (g = 'Affluent') AS "Affluent"
+FROM load GROUP BY day""",
+)
+
 
 def meter_rolling_mean(spark: SparkSession, folder: str, width: int = 30) -> DataFrame:
     readings = base.current_energy_only(spark, folder)
@@ -227,3 +237,11 @@ def segment_trends(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'segment_trends')}/trends"
     segment_trend_table(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def segment_load_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily load per household with one column per ACORN group; null where a group has no reading."""
+    readings = enriched_readings(spark, folder).where(F.col("Acorn_grouped").isin(cal.ACORN_GROUPS))
+    return readings.groupBy("day").pivot("Acorn_grouped", cal.ACORN_GROUPS).agg(
+        F.try_divide(kwh_total("energy_sum"), F.count("LCLid"))
+    )

@@ -11,18 +11,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.functions import calendar as cal
-from loadscope.models import boosting, linear, network
+from loadscope.models import linear, network, regressors
 from loadscope.models.knn import knn_predict
 from loadscope.models.split import seeded_split, standardized, train_stats
 from loadscope.operators import enrich
-from loadscope.operators.load import Y
+from loadscope.operators.load import Y, normalized_load
 from loadscope.operators.stats import regression_metric_columns
 from loadscope.plans import base
 from loadscope.plans.profiles import enriched_readings
@@ -35,6 +33,8 @@ KEYS = ["day", "temperatureMaxTime"]
 SEGMENT_FEATURES = ["is_holiday", "temperatureHigh", "season_code", "acorn_code", "tou"]
 SEED = 42
 SCHEMA_VERSION = "1.0"
+#: Scores of models that also know group and tariff, kept apart from the others.
+SEGMENT_SCHEMA_VERSION = "segment-1.0"
 
 PREDICTION_COLUMNS = ["day", "temperatureMaxTime", "split", "actual", "predicted"]
 
@@ -100,38 +100,23 @@ def _with_predictions(rows: DataFrame, preds: DataFrame) -> DataFrame:
     )
 
 
-def _mllib(rows: DataFrame, estimator) -> tuple[DataFrame, PipelineModel]:
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=Z, outputCol="features"), estimator])
-    model = pipe.fit(rows.where(F.col("split") == "train"))
-    preds = model.transform(rows.where(F.col("split") == "test")).select(*KEYS, F.col("prediction").alias("predicted"))
-    return _with_predictions(rows, preds), model
-
-
-def fit_random_forest(rows: DataFrame, trees: int = 100, depth: int = 20):
-    est = RandomForestRegressor(
-        labelCol="actual", featuresCol="features", numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="all", seed=SEED,
-    )
-    return _mllib(rows, est)
-
-
-def fit_boosting(rows: DataFrame, penalty: float = 0.0):
-    """Squared-loss boosting from the training mean, with an L2 leaf ``penalty``."""
-    model = boosting.fit_boosted_grid(rows.where(F.col("split") == "train"), Z, "actual", penalty=penalty)
-    return _with_predictions(rows, boosting.predict(model, rows.where(F.col("split") == "test"), KEYS)), model
+def _fitted(rows: DataFrame, fitter: regressors.Fitter) -> DataFrame:
+    """Rows with the test predictions of a regressor fitted on the training rows."""
+    model = fitter(rows.where(F.col("split") == "train"), Z, "actual")
+    return _with_predictions(rows, model.predict(rows.where(F.col("split") == "test"), KEYS))
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_random_forest(split_rows(spark, folder))[0]
+    return _fitted(split_rows(spark, folder), regressors.random_forest())
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_boosting(split_rows(spark, folder))[0]
+    return _fitted(split_rows(spark, folder), regressors.boosted(0.0))
 
 
 def regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees whose leaves shrink by an L2 penalty of 1."""
-    return fit_boosting(split_rows(spark, folder), penalty=1.0)[0]
+    return _fitted(split_rows(spark, folder), regressors.boosted(1.0))
 
 
 def knn_regression(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -155,71 +140,91 @@ def support_vector_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mlp_regression(spark: SparkSession, folder: str) -> DataFrame:
-    rows = split_rows(spark, folder)
-    model = network.fit_mlp_regressor(rows.where(F.col("split") == "train"), Z, "actual", seed=SEED)
-    return _with_predictions(rows, network.predict(model, rows.where(F.col("split") == "test"), Z, KEYS))
+    return _fitted(split_rows(spark, folder), regressors.feed_forward)
 
 
-def _least_squares_predictions(rows: DataFrame) -> DataFrame:
-    m = linear.moments(rows.where(F.col("split") == "train"), Z, "actual")
-    b, w = linear.least_squares(m)
-    pred = F.lit(float(b)) + sum(F.lit(float(wi)) * F.col(z) for wi, z in zip(w, Z))
-    return _with_predictions(rows, rows.where(F.col("split") == "test").select(*KEYS, pred.alias("predicted")))
-
-
-# The eight compared models and how each is fitted on the shared split.
-MODEL_FITTERS = {
-    "LinearRegression": _least_squares_predictions,
-    "Ridge": None,
-    "Lasso": None,
-    "RandomForest": lambda rows: fit_random_forest(rows)[0],
-    "GradientBoosting": lambda rows: fit_boosting(rows)[0],
-    "XGBoost (substitute: GradientBoosting)": lambda rows: fit_boosting(rows, penalty=1.0)[0],
-    "KNN": lambda rows: _with_predictions(rows, knn_predict(
-        rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), Z, KEYS, "actual")),
-    "NeuralNetwork": lambda rows: _with_predictions(rows, network.predict(
-        network.fit_mlp_regressor(rows.where(F.col("split") == "train"), Z, "actual", seed=SEED),
-        rows.where(F.col("split") == "test"), Z, KEYS)),
-}
-
-
-def _penalized_predictions(rows: DataFrame, kind: str) -> DataFrame:
-    """Ridge or lasso on the training rows' standardized features."""
-    m = linear.moments(rows.where(F.col("split") == "train"), Z, "actual")
-    b, w = linear.ridge(m, 1.0) if kind == "Ridge" else linear.lasso(m, 1.0)
-    mean, std = linear.standardization(m)
-    pred = F.lit(float(b)) + sum(
-        F.lit(float(wi)) * (F.col(z) - F.lit(float(mu))) / F.lit(float(sd)) for wi, z, mu, sd in zip(w, Z, mean, std)
-    )
-    return _with_predictions(rows, rows.where(F.col("split") == "test").select(*KEYS, pred.alias("predicted")))
+SCORE_SCHEMA = (
+    "model_type string, data_schema_version string, status string, train_rows long, test_rows long, "
+    "mse double, rmse double, mae double, r2 double"
+)
 
 
-def compare_models(rows: DataFrame) -> DataFrame:
-    """Fit every model on the shared split; a failing model gets status 'failed'."""
-    spark = rows.sparkSession
-    out = []
-    for name, fitter in MODEL_FITTERS.items():
+def compare_models(
+    rows: DataFrame, features: list[str], version: str,
+    more: dict[str, regressors.Fitter | Estimator] | None = None,
+) -> tuple[DataFrame, dict[str, regressors.Regressor]]:
+    """Fit every regressor on the training rows and score it on the test rows.
+
+    ``rows`` have split, actual and ``features``. ``more`` adds regressors of
+    the caller's own, ``pyspark.ml`` estimators or fitters, or replaces one by
+    its name. One that fails is reported with status 'failed' and null scores
+    and does not stop the others. Returns the scores and the fitted models.
+    """
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    sizes = (train.count(), test.count())
+    out, models = [], {}
+    for name, fitter in {**regressors.REGRESSORS, **(more or {})}.items():
         try:
-            preds = _penalized_predictions(rows, name) if fitter is None else fitter(rows)
-            r = preds.where(F.col("split") == "test").agg(*regression_metric_columns("actual", "predicted")).first()
-            out.append((name, SCHEMA_VERSION, "ok", r["mse"], r["rmse"], r["mae"], r["r2"]))
+            fit = regressors.spark_estimator(fitter) if isinstance(fitter, Estimator) else fitter
+            model = fit(train, features, "actual")
+            keyed = test.withColumn("_row", F.monotonically_increasing_id())
+            r = model.predict(keyed, ["_row", "actual"]).agg(*regression_metric_columns("actual", "predicted")).first()
+            out.append((name, version, "ok", *sizes, r["mse"], r["rmse"], r["mae"], r["r2"]))
+            models[name] = model
         except Exception:  # a model failure is reported, not raised
             logging.getLogger(__name__).exception("%s could not be fitted or scored", name)
-            out.append((name, SCHEMA_VERSION, "failed", None, None, None, None))
-    return spark.createDataFrame(
-        out, "model_type string, data_schema_version string, status string, mse double, rmse double, mae double, r2 double"
-    )
+            out.append((name, version, "failed", *sizes, None, None, None, None))
+    return rows.sparkSession.createDataFrame(out, SCORE_SCHEMA), models
 
 
-def regression_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight regressors on one split, scored on test rows and logged to a results table."""
-    scores = compare_models(split_rows(spark, folder))
-    table = ResultsTable(spark, store_dir(spark, "model_scores", folder))
+def log_scores(spark: SparkSession, folder: str, scores: DataFrame) -> None:
+    """Fold the scores of fitted models into the results table of the folder."""
     runs = scores.where(F.col("status") == "ok").select(
         F.monotonically_increasing_id().alias("run_id"), "model_type", "data_schema_version",
         "mse", "rmse", "mae", "r2", F.current_timestamp().alias("logged_at"),
     )
-    table.upsert(runs)
+    ResultsTable(spark, store_dir(spark, "model_scores", folder)).upsert(runs)
+
+
+def regression_comparison(
+    spark: SparkSession, folder: str, more: dict[str, regressors.Fitter | Estimator] | None = None
+) -> DataFrame:
+    """Eight regressors, and ``more``, on one split, scored on test rows and logged to a results table."""
+    scores, _ = compare_models(split_rows(spark, folder), Z, SCHEMA_VERSION, more)
+    log_scores(spark, folder, scores)
+    return scores.drop("train_rows", "test_rows")
+
+
+def segment_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Load per household of each day, ACORN group and tariff, with weather, season and holiday features.
+
+    The weather table is joined as delivered, so a date that it has twice
+    counts twice.
+    """
+    src = base.inputs(spark, folder)
+    households = src.households().select("LCLid", "Acorn_grouped", "stdorToU").where(
+        F.col("Acorn_grouped").isin(cal.ACORN_GROUPS) & F.col("stdorToU").isin("Std", "ToU")
+    )
+    loads = normalized_load(base.current_energy_only(spark, folder).join(households, "LCLid"), ["day", "Acorn_grouped", "stdorToU"])
+    weather = enrich.weather_day(src.weather_days()).select("day", "temperatureMaxTime", "temperatureHigh")
+    joined = base.before_latest_load_day(loads, spark, folder).join(F.broadcast(weather), "day").where("temperatureHigh IS NOT NULL")
+    return enrich.with_holiday_flag(joined, src.bank_holidays()).select(
+        "day", "temperatureMaxTime", "Acorn_grouped", "stdorToU",
+        cal.acorn_code("Acorn_grouped").alias("acorn_code"), (F.col("stdorToU") == "ToU").cast("int").alias("tou"),
+        F.col("is_holiday").cast("int").alias("is_holiday"), "temperatureHigh",
+        cal.season_code(cal.season_of_day("day")).alias("season_code"), F.col(Y).alias("actual"),
+    )
+
+
+def segment_model_comparison(
+    spark: SparkSession, folder: str, more: dict[str, regressors.Fitter | Estimator] | None = None
+) -> DataFrame:
+    """Compare regressors that know the ACORN group and tariff beside holiday, temperature and season."""
+    rows = seeded_split(segment_days(spark, folder), [*KEYS, "Acorn_grouped", "stdorToU"], 0.2, SEED)
+    path = run_dir(spark, "segment_split")
+    standardized(rows, train_stats(rows, SEGMENT_FEATURES), SEGMENT_FEATURES).write.parquet(path)
+    scores, _ = compare_models(spark.read.parquet(path), [f"z_{c}" for c in SEGMENT_FEATURES], SEGMENT_SCHEMA_VERSION, more)
+    log_scores(spark, folder, scores)
     return scores
 
 
@@ -291,61 +296,26 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save each fitted model with its scaling statistics, reload it, and score again.
+    """Save every compared model with its scaling statistics, restore them, and score the same rows.
 
-    Tree models round-trip through MLlib's ``PipelineModel.save``/``load``;
-    closed-form and network models through a parameter table. The feature
-    statistics are saved alongside and reloaded, never refitted.
+    The restoring session reads models and statistics from the files alone.
     """
     rows = split_rows(spark, folder)
-    train = rows.where(F.col("split") == "train")
-    scoring = rows.select(*KEYS, *FEATURES)
+    scaling = train_stats(rows, FEATURES)
+    _, models = compare_models(rows, Z, SCHEMA_VERSION)
     root = run_dir(spark, "model_roundtrip")
-    stats = train_stats(rows, FEATURES)
-    stats.coalesce(1).write.mode("overwrite").parquet(f"{root}/scaling")
-    restored_stats = spark.read.parquet(f"{root}/scaling")
-    original_z = standardized(scoring, stats, FEATURES)
-    restored_z = standardized(scoring, restored_stats, FEATURES)
-
-    outputs = []
-    forest = fit_random_forest(rows)[1]
-    forest.write().overwrite().save(f"{root}/RandomForest")
-    loaded_forest = PipelineModel.load(f"{root}/RandomForest")
-    a = forest.transform(original_z).select(*KEYS, F.col("prediction").alias("predicted_original"))
-    b = loaded_forest.transform(restored_z).select(*KEYS, F.col("prediction").alias("predicted_restored"))
-    outputs.append(a.join(b, KEYS).withColumn("model_type", F.lit("RandomForest")))
-
-    for name, penalty in (("GradientBoosting", 0.0), ("XGBoost (substitute: GradientBoosting)", 1.0)):
-        boosted = fit_boosting(rows, penalty)[1]
-        path = f"{root}/boosting_penalty_{penalty:g}"
-        boosting.save(boosted, path, spark)
-        a = boosting.predict(boosted, original_z, KEYS).withColumnRenamed("predicted", "predicted_original")
-        b = boosting.predict(boosting.load(path, spark), restored_z, KEYS).withColumnRenamed("predicted", "predicted_restored")
-        outputs.append(a.join(b, KEYS).withColumn("model_type", F.lit(name)))
-
-    m = linear.moments(train, Z, "actual")
-    b0, w = linear.least_squares(m)
-    params = spark.createDataFrame([("intercept", float(b0))] + [(z, float(x)) for z, x in zip(Z, w)], "term string, value double")
-    params.coalesce(1).write.mode("overwrite").parquet(f"{root}/LinearRegression")
-    loaded = {r["term"]: r["value"] for r in spark.read.parquet(f"{root}/LinearRegression").collect()}
-
-    def lin(df, p):
-        return F.lit(p["intercept"]) + sum(F.lit(p[z]) * F.col(z) for z in Z)
-
-    orig = dict([("intercept", float(b0))] + [(z, float(x)) for z, x in zip(Z, w)])
-    a = original_z.select(*KEYS, lin(original_z, orig).alias("predicted_original"))
-    b = restored_z.select(*KEYS, lin(restored_z, loaded).alias("predicted_restored"))
-    outputs.append(a.join(b, KEYS).withColumn("model_type", F.lit("LinearRegression")))
-
-    mlp = network.fit_mlp_regressor(train, Z, "actual", seed=SEED)
-    network.save(mlp, f"{root}/NeuralNetwork", spark)
-    mlp_back = network.load(f"{root}/NeuralNetwork", spark)
-    a = network.predict(mlp, original_z, Z, KEYS).withColumnRenamed("predicted", "predicted_original")
-    b = network.predict(mlp_back, restored_z, Z, KEYS).withColumnRenamed("predicted", "predicted_restored")
-    outputs.append(a.join(b, KEYS).withColumn("model_type", F.lit("NeuralNetwork")))
-
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out.select("model_type", *KEYS, "predicted_original", "predicted_restored")
-
+    regressors.save_models(models, scaling, f"{root}/models")
+    rows.select(*KEYS, *FEATURES).write.parquet(f"{root}/rows")
+
+    def scored(session: SparkSession, models: dict, scaling: DataFrame, column: str) -> DataFrame:
+        seen = standardized(session.read.parquet(f"{root}/rows"), scaling, FEATURES)
+        for name, model in models.items():
+            model.predict(seen, KEYS).select(
+                F.lit(name).alias("model_type"), *KEYS, F.col("predicted").alias(column)
+            ).write.mode("append").parquet(f"{root}/{column}")
+        return spark.read.parquet(f"{root}/{column}")
+
+    fresh = spark.newSession()
+    original = scored(spark, models, scaling, "predicted_original")
+    restored = scored(fresh, *regressors.load_models(fresh, f"{root}/models"), "predicted_restored")
+    return original.join(restored, ["model_type", *KEYS])

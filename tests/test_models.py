@@ -64,6 +64,14 @@ def test_knn_matches_brute_force(spark):
         assert got[i] == pytest.approx(y[order].mean(), rel=1e-12)
 
 
+def test_few_or_distant_neighbours(spark):
+    """All training rows count when there are fewer than five, however far away they are."""
+    df = _frame(spark, np.array([[0.0, 0.0], [1e9, 0.0], [0.0, -1e9], [5.0, 5.0]]), np.array([1.0, 2.0, 6.0, 0.0]))
+    got = knn_predict(df.where("id < 3"), df.where("id = 3"), ["x0", "x1"], ["id"], "y").collect()
+    assert [r["predicted"] for r in got] == [3.0]
+    assert knn_predict(df.where("id < 0"), df, ["x0", "x1"], ["id"], "y").count() == 0
+
+
 def test_seeded_split_is_exact_and_reproducible(spark):
     df = spark.range(2484).select(F.col("id").alias("k"))
     a = seeded_split(df, ["k"]).where("split = 'test'")

@@ -45,6 +45,7 @@ CASES = [
     (meters.meter_load_summary, meters.METER_LOAD_SUMMARY_SQL),
     (meters.meter_monthly_profile, meters.METER_MONTHLY_PROFILE_SQL),
     (meters.meter_weather_sensitivity, meters.METER_WEATHER_SENSITIVITY_SQL),
+    (meters.segment_load_pivot, meters.SEGMENT_LOAD_PIVOT_SQL),
     (meters.segment_trends, meters.SEGMENT_TRENDS_SQL),
     (forecasting.sequence_dataset, forecasting.SEQUENCE_DATASET_SQL),
     (forecasting.horizon_windows, forecasting.HORIZON_WINDOWS_SQL),

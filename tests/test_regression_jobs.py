@@ -1,11 +1,22 @@
 """Regression jobs on the small tables, and segments whose labels differ by case."""
 
 import datetime
+import json
+import math
+import os
+import subprocess
+import sys
 
+import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from loadscope.operators.stats import regression_metric_columns
+from loadscope.models import regressors
+from loadscope.models import split as splits
 from loadscope.plans import meters, regression
+from loadscope.session import store_dir
+from loadscope.sources.results import ResultsTable
 
 
 def _r2(predictions):
@@ -14,8 +25,9 @@ def _r2(predictions):
 
 def test_boosting_keeps_up_with_least_squares(spark, data_dir):
     rows = regression.split_rows(spark, f"{data_dir}/sf0.01")
-    linear = _r2(regression._least_squares_predictions(rows))
-    plain, penalized = regression.fit_boosting(rows)[0], regression.fit_boosting(rows, penalty=1.0)[0]
+    fitted = lambda fitter: regression._fitted(rows, fitter)
+    linear = _r2(fitted(regressors.least_squares))
+    plain, penalized = fitted(regressors.boosted(0.0)), fitted(regressors.boosted(1.0))
     assert min(_r2(plain), _r2(penalized)) >= linear - 0.1
     assert _r2(plain) != _r2(penalized)
 
@@ -26,7 +38,7 @@ def test_restored_models_predict_the_same(spark, data_dir):
     found = out.groupBy("model_type").agg(
         F.count(F.when(a.isNull() | b.isNull() | (F.abs(a - b) > 1e-12 * F.abs(a)), 1)).alias("wrong")
     ).collect()
-    assert {r.model_type for r in found} >= {"GradientBoosting", "LinearRegression", "RandomForest", "NeuralNetwork"}
+    assert {r.model_type for r in found} == set(regressors.REGRESSORS)
     assert all(r.wrong == 0 for r in found)
 
 
@@ -49,3 +61,67 @@ def test_segment_labels_may_differ_by_case(spark):
     )
     got = {(r[1], r[2]): r[3] for r in meters.segment_load_long(daily, "tariff", "stdorToU").collect()}
     assert got == {("Std", days[0]): 1.0, ("std", days[0]): 3.0, ("Std", days[1]): 4.0, ("std", days[1]): None}
+
+
+SECOND_SESSION = """
+import json, sys
+from loadscope.models.regressors import load_models
+from loadscope.session import build_session
+spark = build_session("local[2]", checkpoint_dir=sys.argv[1] + "/checkpoints")
+models, scaling = load_models(spark, sys.argv[1] + "/models")
+rows = spark.read.parquet(sys.argv[1] + "/rows")
+found = {name: sorted(map(list, model.predict(rows, ["id"]).collect())) for name, model in models.items()}
+print("RESULT" + json.dumps([found, list(scaling.first())]))
+"""
+
+
+def test_all_models_restored_in_another_process(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    X = rng.normal(size=(120, 2))
+    schema = "id int, split string, a double, b double, actual double"
+    rows = spark.createDataFrame(
+        [(i, "test" if i % 5 == 0 else "train", *map(float, x), float(x @ [1, -2] + 3)) for i, x in enumerate(X)], schema
+    )
+    scores, models = regression.compare_models(rows, ["a", "b"], "t")
+    assert {r["status"] for r in scores.collect()} == {"ok"}
+    regressors.save_models(models, splits.train_stats(rows, ["a", "b"]), f"{tmp_path}/models")
+    rows.write.parquet(f"{tmp_path}/rows")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", SECOND_SESSION, str(tmp_path)], capture_output=True, text=True, cwd=root, check=True)
+    restored, scaling = json.loads(done.stdout.split("RESULT")[1])
+    assert scaling == list(splits.train_stats(rows, ["a", "b"]).first())
+    for name in regressors.REGRESSORS:
+        ours = sorted(map(list, models[name].predict(rows, ["id"]).collect()))
+        assert np.allclose(ours, restored[name], rtol=1e-12, atol=0), name
+
+
+def test_segment_comparison_takes_regressors_of_the_caller(spark, data_dir, monkeypatch):
+    """An estimator of the caller's own is scored and logged; one that fails stops nothing."""
+    folder = f"{data_dir}/sf0.01"
+    monkeypatch.setattr(regressors, "REGRESSORS", {"LinearRegression": regressors.least_squares})
+
+    def broken(*_):
+        raise ValueError("made to fail")
+
+    more = {"Shallow": DecisionTreeRegressor(maxDepth=4), "Broken": broken}
+    found = {r["model_type"]: r for r in regression.segment_model_comparison(spark, folder, more).collect()}
+    assert {n: r["status"] for n, r in found.items()} == {"LinearRegression": "ok", "Shallow": "ok", "Broken": "failed"}
+    assert found["Broken"]["mse"] is None and found["Shallow"]["r2"] > 0 and found["LinearRegression"]["r2"] > 0
+    rows = regression.segment_days(spark, folder).toPandas()
+    n = len(rows)
+    assert {(r["train_rows"], r["test_rows"]) for r in found.values()} == {(n - math.ceil(n / 5), math.ceil(n / 5))}
+    logged = ResultsTable(spark, store_dir(spark, "model_scores", folder)).scores().where("data_schema_version = 'segment-1.0'")
+    assert {r["model_type"] for r in logged.collect()} == {"LinearRegression", "Shallow"}
+
+
+def test_pivot_has_every_group(spark, tmp_path):
+    """All three columns exist though no meter belongs to Comfortable; labels of other case are ignored."""
+    stats = "1.0 energy_median, 1.0 energy_mean, 1.0 energy_max, 48 energy_count, 1.0 energy_std, 1.0 energy_min"
+    spark.sql(f"""SELECT LCLid, day, energy_sum, {stats}, timestamp'2020-01-03' received_at FROM VALUES
+        ('a', '2020-01-01', 4.0D), ('b', '2020-01-01', 6.0D), ('c', '2020-01-01', 9.0D), ('d', '2020-01-01', 7.0D),
+        ('c', '2020-01-02', 8.0D), ('d', '2020-01-03', 7.0D) t(LCLid, day, energy_sum)""").write.parquet(f"{tmp_path}/meter_days.parquet")
+    spark.sql("""SELECT *, 'Std' stdorToU, 'x' Acorn, 'f' file FROM VALUES ('a', 'Adversity'), ('b', 'Adversity'), ('c', 'Affluent'),
+        ('d', 'affluent') t(LCLid, Acorn_grouped)""").write.parquet(f"{tmp_path}/households.parquet")
+    got = meters.segment_load_pivot(spark, str(tmp_path))
+    assert got.columns == ["day", "Adversity", "Comfortable", "Affluent"]
+    assert sorted((r[0].day, *r[1:]) for r in got.collect()) == [(1, 5.0, None, 9.0), (2, None, None, 8.0)]
