@@ -12,6 +12,8 @@ from loadscope.operators.load import Y
 from loadscope.operators.stats import approx_quantiles, box_stats, exact_quantiles, pearson
 from loadscope.plans import base
 from loadscope.schemas import BOX_VARIABLES, ENERGY_COLUMNS, WEATHER_MEASURES
+from loadscope.session import run_dir
+from loadscope.sources.sketches import DailySketches
 
 _SEASON_SQL = (
     "CASE WHEN month({d}) IN (12, 1, 2) THEN 'Winter' WHEN month({d}) IN (3, 4, 5) THEN 'Spring' "
@@ -452,8 +454,56 @@ def reading_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As reading_box_stats with sketch quartiles (rank error below 1e-4 n)."""
-    return box_stats(_reading_series(spark, folder), ["variable", "grouping", "group"], "value", approx=True)
+    """As reading_box_stats, with quartiles from daily sketches.
+
+    No reading is copied for its variables and groups: sketches are merged per
+    group, and one more pass finds the whiskers and outliers of all groups at
+    once. A fleet that keeps its ``DailySketches`` adds a day by itself.
+    """
+    readings = enriched_readings(spark, folder)
+    groupings = {"season": "season", "acorn": "Acorn_grouped", "tariff": "stdorToU"}
+    store = DailySketches(spark, f"{run_dir(spark, 'daily_sketches')}", list(groupings.values()), BOX_VARIABLES)
+    store.add(readings)
+    quartiles = _written(store.quantiles(groupings, [0.25, 0.5, 0.75]), "quartiles")
+    q1, q3 = F.get("quantiles", F.lit(0)), F.get("quantiles", F.lit(2))
+    fences = quartiles.withColumns({"low": q1 - 1.5 * (q3 - q1), "high": q3 + 1.5 * (q3 - q1)})
+    extremes = _written(_inside_fences(readings, fences, groupings), "whiskers")
+    return quartiles.join(extremes, ["variable", "grouping", "group"]).select(
+        "variable", "grouping", "group", "n", q1.alias("q1"), F.get("quantiles", F.lit(1)).alias("median"), q3.alias("q3"),
+        "whisker_low", "whisker_high", "outliers",
+    )
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A small result that is used twice, written once."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _inside_fences(readings: DataFrame, fences: DataFrame, groupings: dict[str, str]) -> DataFrame:
+    """Extreme values inside the fences and values outside, per variable, grouping and group.
+
+    The fences of a grouping are one map for each variable: a few labels. Sums
+    are first taken per combination of labels, then per label.
+    """
+    limits = fences.groupBy("grouping", "variable").agg(
+        F.map_from_entries(F.collect_list(F.struct("group", F.struct("low", "high")))).alias("of")
+    ).groupBy().agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "grouping", "variable"), "of"))).alias("fences"))
+    wide, parts = readings.crossJoin(F.broadcast(limits)), []
+    for name, column in groupings.items():
+        for v in BOX_VARIABLES:
+            fence = F.try_element_at(F.try_element_at("fences", F.lit(f"{name}:{v}")), F.col(column))
+            inside = F.col(v).between(fence["low"], fence["high"])
+            parts.append(F.struct(
+                F.min(F.when(F.col(v) >= fence["low"], F.col(v))).alias("low"),
+                F.max(F.when(F.col(v) <= fence["high"], F.col(v))).alias("high"), F.count_if(~inside).alias("out"),
+                F.lit(name).alias("grouping"), F.lit(v).alias("variable"), F.first(column).alias("group"),
+            ))
+    combined = wide.groupBy(*groupings.values()).agg(F.array(*parts).alias("parts")).select(F.explode("parts").alias("p"))
+    return combined.where("p.group IS NOT NULL").groupBy("p.variable", "p.grouping", "p.group").agg(
+        F.min("p.low").alias("whisker_low"), F.max("p.high").alias("whisker_high"), F.sum("p.out").alias("outliers")
+    )
 
 
 def load_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
