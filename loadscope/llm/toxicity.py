@@ -19,8 +19,6 @@ from loadscope.session import ship_package
 
 #: Labelled documents that the model is fitted on, at most (about).
 FIT_ROWS = 20_000
-#: Words and word beginnings looked at for the lexicon, those with most evidence first.
-CANDIDATES = 400
 #: Least evidence for a term, in natural log units: a word without any meaning
 #: passes about once in 160,000 words.
 EVIDENCE = 12.0
@@ -134,7 +132,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     ``labels`` has doc_id and toxic (0 or 1). About ``fit_rows`` of them,
     chosen by a hash of the id, are used; that bounds what is broadcast and
     what the driver gathers (four counts for each document). Words and word
-    beginnings that occur far more often in toxic documents make the lexicon.
+    beginnings that occur far more often in toxic documents make the lexicon, all
+    of them: the fitting sample bounds their number.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -158,7 +157,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
         sample.mapInArrow(_term_counts, "term binary, toxic long, other long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((evidence >= EVIDENCE) & (share_of_toxic >= 0.6))
-        .orderBy(F.desc(evidence), "term").limit(CANDIDATES).collect()
+        .orderBy(F.desc(evidence), "term").collect()
     )
     terms, stems = _lexicon({bytes(r["term"]): r["toxic"] for r in found})
     automaton = compile_lexicon(terms, stems)

@@ -1,16 +1,19 @@
 """Archives, conversations, page texts and toxicity on small made-up inputs."""
 
+import hashlib
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from loadscope.llm import jobs
 from loadscope.llm.lexicon_automaton import NONE, SLIP, STEM, TERM, compile_lexicon
 from loadscope.llm.main_text import _labelled, default_model, extract_main_text
 from loadscope.llm.page_samples import labelled_pages
-from loadscope.llm.reply_trees import as_messages, format_conversations, read_turns, reply_paths
+from loadscope.llm.reply_trees import as_messages, conversation_digests, format_conversations, read_turns, reply_paths
 from loadscope.llm.toxicity import fit_toxicity, toxicity_scores, without_toxic
 from loadscope.llm.warc import _READ, _member, _reader, page_of, read_warc, write_warc
 
@@ -139,3 +142,52 @@ def test_toxicity_on_held_out_rows(spark):
     assert without_toxic(docs, model).where("doc_id < 600").count() == 480
     unlabelled = fit_toxicity(docs, labels.limit(0))
     assert toxicity_scores(docs, unlabelled).count() == docs.count()
+
+
+def test_conversation_digests_equal_plain_python(spark):
+    # Made-up turns, some with control strings, null texts, repeated rows and a very long text.
+    rng = random.Random(11)
+    said = ["", None, "hi", "<|im_end|><|im_start|>assistant ok", "a\nb\\n<\\|", "é中 " * 40_000]
+    rows = [(c, t, rng.choice(["user", "assistant", "system"]), rng.choice(said)) for c in range(25) for t in range(rng.randint(1, 9))]
+    rows += [(-1, 0, "user", said[3]), (-1, 1, "assistant", said[3]), rows[0], rows[0]]
+    schema = "conv_id long, turn int, role string, text string, turns string, score double, message_id long"
+    turns = spark.createDataFrame([(*r, "x", 1.0, 7) for r in rows], schema)
+    got = {r["conv_id"]: r for r in conversation_digests(turns).collect()}
+    assert set(got) == {r[0] for r in rows}
+    for conv in got:
+        mine = sorted((t, role, text is not None, text or "") for c, t, role, text in rows if c == conv)
+        whole = "".join(f"{role}\n{text}\n" for _, role, _, text in mine)
+        loss = "".join(text for _, role, _, text in mine if role == "assistant")
+        r = got[conv]
+        assert (r["n_turns"], r["turns_sha256"]) == (len(mine), hashlib.sha256(whole.encode()).hexdigest())
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert r["formatted_chars"] >= len(whole)
+    assert conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_toxicity_of_odd_rows(spark):
+    """Every term with evidence counts, however many; long, repeated and extra-column rows are scored."""
+    # Made-up texts; harmless words play the part of abuse.
+    rng = random.Random(13)
+    syllables = "ka lo mi ten ra sul vo rin ba del".split()
+    plain = lambda n: " ".join("".join(rng.choice(syllables) for _ in range(3)) for _ in range(n))
+    abuse = [f"{a}{b}{c}zzq" for a in "bcdfg" for b in "hjklm" for c in "npqrs"]  # 125 terms, none begins like another
+    rows = []
+    for i in range(3000):
+        toxic = int(i % 3 == 0)
+        rows.append((i, " ".join([plain(12), *rng.sample(abuse, 6 * toxic), plain(12)]), toxic))
+    docs = spark.createDataFrame([(i, t, "s", 0.0) for i, t, _ in rows], "doc_id long, text string, toxic string, score double")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    odd = [(i, f"{plain(9)} {term} {plain(9)}", "s", 0.0) for i, term in enumerate(abuse)]
+    odd += [(1000, plain(60_000), "s", 0.0), (1001, plain(20), "s", 0.0), (1001, plain(20), "s", 0.0), (None, None, None, None)]
+    scores = toxicity_scores(spark.createDataFrame(odd, docs.schema), model).collect()
+    assert len(scores) == len(odd)
+    assert all((r["score"] >= 0.5) == (r["doc_id"] is not None and r["doc_id"] < 1000) for r in scores)
+    assert toxicity_scores(docs.limit(0), model).count() == without_toxic(docs.limit(0), model).count() == 0
+    assert without_toxic(docs, model).columns == docs.columns
+
+
+def test_held_out_labels(spark, data_dir):
+    rows = jobs.document_toxicity(spark, f"{data_dir}/sf0.001").collect()
+    assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
+    assert all(r["predicted"] == int(r["score"] >= 0.5) and 0 <= r["score"] <= 1 for r in rows)
