@@ -385,10 +385,18 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
 def without_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group that links hold together.
 
-    The smallest doc_id stays, in every row that has it. Documents without
-    words are linked with nothing and stay, and so do rows without an id.
+    A document is a doc_id with its text, so a text is not lost because its id
+    also stands at another one, and copies without an id go too. The document
+    with the smallest doc_id stays, in every row that repeats it; one without
+    an id stays only in a group without any. Documents without words are linked
+    with nothing and stay.
     """
-    groups = materialize(similar_documents(docs, length, percent), "similar_documents")
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    gone = broadcast_if_small(materialize(gone, "similar_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    own = F.xxhash64("doc_id", "text").alias("own")
+    groups = similar_documents(docs.select(own.alias("doc_id"), "text"), length, percent)
+    linked = groups.where("doc_id != component_id").select(F.col("doc_id").alias("own"), "component_id").distinct()
+    linked = materialize(linked, "similar_documents")
+    whole = linked.union(linked.select("component_id", "component_id").distinct())
+    members = materialize(docs.select("doc_id", own).join(broadcast_if_small(whole), "own"), "similar_members")
+    stays = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "own"))["own"].alias("own"))
+    gone = materialize(members.select("own").distinct().join(stays, "own", "left_anti"), "similar_gone")
+    return docs.join(broadcast_if_small(gone), own == gone["own"], "left_anti")

@@ -141,6 +141,23 @@ def test_similar_documents(docs, none):
     assert 0 in left and 59 not in left and 54 in left
 
 
+def test_one_of_each_group_stays_though_ids_repeat_or_lack(spark):
+    rng = random.Random(14)
+    a, b, c, d = (_prose(rng, 60) for _ in range(4))
+    rows = [
+        (1, a), (2, a + " end"), (2, b),  # the other text of id 2 has no copy
+        (None, c), (None, c + " end"),  # copies without an id
+        (5, d), (None, d + " end"), (5, d),  # a row delivered twice
+        (7, None), (8, ""), (None, None),
+    ]
+    left = without_similar(spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, own string, component_id string"))
+    assert left.columns == ["doc_id", "text", "own", "component_id"]
+    got = Counter((r["doc_id"], r["text"]) for r in left.collect())
+    either = next(t for i, t in got if i is None and t)
+    assert either in (c, c + " end")
+    assert got == Counter([(1, a), (2, b), (None, either), (5, d), (5, d), (7, None), (8, ""), (None, None)])
+
+
 def test_prefix_tree_finds_all_links():
     rng = np.random.default_rng(1)
     base = [np.unique(rng.integers(0, 400, 60).astype(np.uint64)) for _ in range(6)]
