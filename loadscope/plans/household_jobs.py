@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadscope.functions.calendar import ACORN_GROUPS
+from loadscope.models import shared_forecaster
+from loadscope.operators import enrich
 from loadscope.operators import households as ops
 from loadscope.plans import base
 from loadscope.plans.meters import meter_monthly_profile
-from loadscope.session import run_dir
+from loadscope.session import run_dir, store_dir
 
 COMPLETE_READINGS_SQL = base.with_sql(
     base.CURRENT_READINGS_SQL,
@@ -123,3 +126,23 @@ def load_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Meters grouped by the shape of their year, whatever their size."""
     profiles = _written(ops.year_profiles(meter_monthly_profile(spark, folder)), "load_shape_clusters")
     return ops.cluster_profiles(profiles, k=len(ACORN_GROUPS))
+
+
+def unseen_meter_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day energy of households that the shared forecaster never saw."""
+    src = base.inputs(spark, folder)
+    samples = shared_forecaster.with_known_facts(
+        shared_forecaster.unbroken_histories(base.current_energy_only(spark, folder)),
+        base.weather_mean(spark, folder), enrich.holiday_days(src.bank_holidays()), src.households(),
+    )
+    samples = _written(samples, "unseen_meter_forecast")
+    unseen = _written(shared_forecaster.held_out_households(samples), "unseen_meter_forecast")
+    model = shared_forecaster.fit_best(samples.join(unseen, "LCLid", "left_anti"))
+    tested = _written(
+        shared_forecaster.predict(model, samples.join(unseen, "LCLid"))
+        .select("LCLid", F.col("day").alias("target_day"), F.col("energy_sum").alias("actual"), "predicted"),
+        "unseen_meter_forecast",
+    )
+    if model is not None:
+        shared_forecaster.ForecasterLog(spark, store_dir(spark, "unseen_meter_forecast", folder)).add(model, tested)
+    return tested.withColumnsRenamed({"actual": "actual_kwh", "predicted": "predicted_kwh"})

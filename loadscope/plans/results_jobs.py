@@ -1,4 +1,4 @@
-"""Results-table and streaming jobs: model-score upsert and streaming daily load."""
+"""Results-table and streaming jobs: model-score upsert, streaming daily load and silent meters."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from loadscope.plans import base
 from loadscope.session import store_dir
 from loadscope.sources.results import ResultsTable
 from loadscope.streaming.daily_load_stream import DailyLoadStream
+from loadscope.streaming.silent_meters import SilentMeterWatch
 
 METRICS_UPSERT_SQL = """
 SELECT model_type, data_schema_version, round_even(mse, 4) AS mse, round_even(rmse, 4) AS rmse,
@@ -30,6 +31,12 @@ SELECT day, coalesce((sum(round(energy_sum * 1000000)::BIGINT)::DOUBLE / 1000000
 FROM latest GROUP BY day""",
 )
 
+SILENT_METERS_SQL = """
+SELECT LCLid, received_at AS silent_since, resumed_at
+FROM (SELECT LCLid, received_at, lead(received_at) OVER (PARTITION BY LCLid ORDER BY received_at) AS resumed_at,
+             max(received_at) OVER () AS latest FROM meter_days WHERE received_at IS NOT NULL) t
+WHERE coalesce(resumed_at, latest) - received_at > INTERVAL 168 HOUR"""
+
 
 def metrics_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """Fold the model runs into a new results table in arrival batches."""
@@ -58,3 +65,10 @@ def daily_load_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = job.start(f"{folder.rstrip('/')}/meter_days.parque[t]")
     query.awaitTermination()
     return job.result()
+
+
+def silent_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the readings file to its end and return every silence of more than seven days."""
+    watch = SilentMeterWatch(spark, store_dir(spark, "silent_meters", folder))
+    watch.start(f"{folder.rstrip('/')}/meter_days.parque[t]").awaitTermination()
+    return watch.alerts()
