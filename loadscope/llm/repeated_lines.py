@@ -188,7 +188,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
         .where("n > 1").select("hash", "first"),
         "repeated_windows",
     )
-    places = materialize(windows.join(broadcast_if_small(repeated), "hash"), "repeated_places")
+    # Repeated windows grow with the texts, so both sides are always shuffled.
+    places = materialize(windows.join(repeated.hint("merge"), "hash"), "repeated_places")
     kept = materialize(
         places.where("owner = first").groupBy("hash", "first")
         .agg(F.min(F.struct("key", "at", "size")).alias("kept")),
@@ -198,7 +199,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     # A window that overlaps the kept one covers only the words after it.
     begin = F.when(same_text, F.greatest("at", F.col("kept.at") + F.col("size"))).otherwise(F.col("at"))
     covered = (
-        places.join(broadcast_if_small(kept.select("hash", "kept")), "hash")
+        places.join(kept.select("hash", "kept").hint("merge"), "hash")
         .withColumns({"begin": begin, "end": F.col("at") + F.col("size")})
         .where("begin < end")
         .select("owner", "key", "begin", "end", "lines", "hash", (F.col("begin") > F.col("at")).alias("shifted"))
