@@ -27,18 +27,13 @@ APPLIED = "batch string, through_micros bigint"
 FILES_PER_DAY = 4
 
 
-def write_by_day(readings: DataFrame, path: str, dynamic: bool = False) -> None:
+def write_by_day(readings: DataFrame, path: str) -> None:
     """Write readings partitioned by day, a few files to a day.
 
     Without the repartitioning every task would open a file for every day.
     """
-    writer = (
-        readings.repartition("day", F.pmod(F.xxhash64("LCLid"), F.lit(FILES_PER_DAY)))
-        .write.mode("overwrite").partitionBy("day")
-    )
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    part = F.pmod(F.xxhash64("LCLid"), F.lit(FILES_PER_DAY))
+    readings.repartition("day", part).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 class ReadingsStore:
@@ -102,7 +97,11 @@ class ReadingsStore:
 
     def _swap_in(self, name: str) -> None:
         staged = self.spark.read.schema(READINGS).parquet(f"{self.staging_path}/{name}").select(*READING_COLUMNS)
-        write_by_day(staged, self.table_path, dynamic=True)
+        # A staged file holds one day, so a task writes the days that it reads and no others.
+        (
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day").parquet(self.table_path)
+        )
         (
             staged.agg(F.lit(name).alias("batch"), F.max(F.unix_micros("received_at")).alias("through_micros"))
             .coalesce(1).write.mode("append").json(self.log_path)

@@ -66,3 +66,19 @@ def test_stream_gives_the_same_after_a_restart(spark, data_dir):
     expected = run_sql(path, results_jobs.DAILY_LOAD_STREAM_SQL)
     for _ in range(2):
         assert_same(results_jobs.daily_load_stream(spark, path).toPandas(), expected)
+
+
+def test_staged_days_are_swapped_in_without_another_shuffle(spark, monkeypatch):
+    rows = _readings(spark, [(m, d, d, 30) for m in "ABC" for d in range(3)])
+    store = ReadingsStore(spark, run_dir(spark, "store_test"))
+    with monkeypatch.context() as patch:
+        patch.setattr(ReadingsStore, "_swap_in", lambda self, name: None)
+        store.merge(rows, "only")
+
+    def shuffled(*_):
+        raise AssertionError("the staged batch is shuffled again")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "repartition", shuffled)
+        store.recover()
+    assert _content(store.table()) == _content(rows)
