@@ -111,6 +111,29 @@ def test_forecast_for_unseen_households(spark):
     assert error(model) < 0.6 * error(None)
 
 
+def test_forecaster_reads_the_rows_in_one_pass(spark):
+    """Choosing the penalty costs no further fits: rows are made up, and counted as tasks read them."""
+    rng, read = random.Random(5), spark.sparkContext.accumulator(0)
+    rows = [(f"m{m}", _day(n), 2 + rng.random()) for m in range(10) for n in range(40)]
+    samples = forecaster.with_known_facts(
+        forecaster.unbroken_histories(spark.createDataFrame(rows, "LCLid string, day date, energy_sum double")),
+        spark.createDataFrame([], "day date, temperatureHigh double"), spark.createDataFrame([], "day date"),
+        spark.createDataFrame([], "LCLid string, Acorn_grouped string, stdorToU string"),
+    ).checkpoint()
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    watched = samples.mapInArrow(counted, samples.schema)
+    households = forecaster.held_out_households
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forecaster, "held_out_households", lambda _, seed: households(samples, seed=seed))
+        assert forecaster.fit_best(watched)["weather"] == ["temperatureHigh"]
+    assert read.value == samples.count()
+
+
 def test_forecaster_is_saved_with_its_scores(spark, data_dir):
     path = f"{data_dir}/sf0.001"
     rows = jobs.unseen_meter_forecast(spark, path)
