@@ -15,6 +15,8 @@ staged batch, which the next merge swaps in again before it reads the table.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ class ReadingsStore:
         """Latest arrival time (epoch microseconds) merged so far."""
         return self.applied().agg(F.max("through_micros").alias("m")).first()["m"]
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge one batch of clean readings into the current table.
+    def merge(self, batch: DataFrame, batch_id: str) -> list[date]:
+        """Merge one batch of clean readings into the current table; returns its days.
 
         The batch is known by ``batch_id`` and its rows: merging the same rows
         again under the same id is skipped, any others are merged.
@@ -69,19 +71,20 @@ class ReadingsStore:
         stats = batch.agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.xxhash64(*READING_COLUMNS).cast("decimal(38,0)")).alias("content"),
+            # The days are bounded by the calendar, so the list is small even for a very large batch.
+            F.collect_set("day").alias("days"),
         ).first()
-        if not stats["rows"]:
-            return
+        days = stats["days"]
+        if not days:
+            return days
         name = f"{batch_id}-{stats['rows']}-{abs(int(stats['content']))}"
         if not self.applied().where(F.col("batch") == name).isEmpty():
-            return
-        # The touched days are bounded by the calendar (arrivals are at most
-        # weeks late), so the list is small even for a very large batch.
-        days = [r["day"] for r in batch.select("day").distinct().collect()]
+            return days
         existing = self.table().where(F.col("day").isin(days))
         merged = current_readings(existing.unionByName(batch.select(*READING_COLUMNS)))
         write_by_day(merged, f"{self.staging_path}/{name}")
         self._swap_in(name)
+        return days
 
     def recover(self) -> None:
         """Finish batches that were staged completely but not logged as applied."""

@@ -36,35 +36,32 @@ class DailyLoadStream:
 
     def process_batch(self, raw: DataFrame, batch_id: int) -> None:
         clean = clean_readings(raw).withColumn("_late", late_flag())
-        clean.persist()
-        try:
-            dropped = clean.where(F.col("_late")).agg(F.count(F.lit(1)).alias("dropped"))
-            dropped.select(F.lit(batch_id).cast("long").alias("batch"), "dropped").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(f"{self.dropped_path}/batch={batch_id}")
-            on_time = clean.where(~F.col("_late")).drop("_late")
-            days = [r["day"] for r in on_time.select("day").distinct().collect()]
-            if not days:
-                return
-            self.store.merge(on_time, f"s{batch_id:09d}")
-            touched = self.store.table().where(F.col("day").isin(days))
-            (
-                daily_load(touched)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(self.sink_path)
-            )
-        finally:
-            clean.unpersist()
+        dropped = clean.where(F.col("_late")).agg(F.count(F.lit(1)).alias("dropped"))
+        dropped.select(F.lit(batch_id).cast("long").alias("batch"), "dropped").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.dropped_path}/batch={batch_id}")
+        days = self.store.merge(clean.where(~F.col("_late")).drop("_late"), f"s{batch_id:09d}")
+        if not days:
+            return
+        (
+            daily_load(self.store.table().where(F.col("day").isin(days)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(self.sink_path)
+        )
 
-    def start(self, source_path: str, base_path: str | None = None, files_per_trigger: int = 1, available_now: bool = True):
+    def start(self, source_path: str, base_path: str | None = None, files_per_trigger: int | None = None, available_now: bool = True):
         """Start the stream over parquet files at ``source_path``.
 
         ``source_path`` is a folder that receives files, or a file or glob
-        inside ``base_path``.
+        inside ``base_path``. All files that wait are one batch, unless
+        ``files_per_trigger`` limits it: a batch rewrites the days it touches,
+        and a backlog read file by file would rewrite the same days each time.
         """
-        reader = self.spark.readStream.schema(METER_DAYS).option("maxFilesPerTrigger", files_per_trigger)
+        reader = self.spark.readStream.schema(METER_DAYS)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         if base_path:
             reader = reader.option("basePath", base_path)
         stream = reader.parquet(source_path)

@@ -9,6 +9,7 @@ from loadscope.schemas import READING_COLUMNS, READINGS
 from loadscope.session import run_dir
 from loadscope.sources.readings import current_readings
 from loadscope.sources.store import ReadingsStore
+from loadscope.streaming.daily_load_stream import DailyLoadStream
 
 
 def _readings(spark, rows):
@@ -82,3 +83,13 @@ def test_staged_days_are_swapped_in_without_another_shuffle(spark, monkeypatch):
         patch.setattr(type(rows), "repartition", shuffled)
         store.recover()
     assert _content(store.table()) == _content(rows)
+
+
+def test_stream_merges_a_backlog_of_files_once(spark):
+    rows = _readings(spark, [("A", d, d + 1, 30) for d in range(3)]).withColumn("day", F.col("day").cast("string"))
+    path = run_dir(spark, "backlog_test")
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(path)
+    job = DailyLoadStream(spark, run_dir(spark, "stream_test"))
+    job.start(path).awaitTermination()
+    assert job.store.applied().count() == 1
+    assert sorted(r["total_kwh_per_day"] for r in job.result().collect()) == [1, 2, 3]
