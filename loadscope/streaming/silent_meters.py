@@ -53,9 +53,15 @@ class SilentMeterWatch:
         )
         spans.drop("span").write.mode("overwrite").parquet(f"{self.spans_path}/batch={batch_id}")
 
-    def start(self, source_path: str, files_per_trigger: int = 1, available_now: bool = True):
-        """Start the stream over parquet files at ``source_path``."""
-        reader = self.spark.readStream.schema(METER_DAYS).option("maxFilesPerTrigger", files_per_trigger)
+    def start(self, source_path: str, files_per_trigger: int | None = None, available_now: bool = True):
+        """Start the stream over parquet files at ``source_path``.
+
+        All files that wait are one batch, unless ``files_per_trigger`` limits
+        it: a backlog of many small files would else spend its time on starting batches.
+        """
+        reader = self.spark.readStream.schema(METER_DAYS)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         writer = reader.parquet(source_path).select("LCLid", "received_at").writeStream.foreachBatch(self.process_batch)
         writer = writer.option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

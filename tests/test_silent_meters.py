@@ -39,3 +39,13 @@ def test_alert_opens_then_closes_and_a_batch_may_run_again(spark):
     for _ in range(2):
         watch.process_batch(records(("a", 20, 12), ("b", 22, 12)), 2)
         assert _alerts(watch) == {("a", 3, 20), ("b", 12, 22)}
+
+
+def test_a_backlog_of_files_is_one_batch(spark):
+    blank = {f.name: None for f in METER_DAYS.fields}
+    rows = [tuple((blank | {"LCLid": "a", "received_at": dt.datetime(2020, 5, d)}).values()) for d in (1, 2, 3)]
+    path = run_dir(spark, "backlog_test")
+    spark.createDataFrame(rows, METER_DAYS).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(path)
+    watch = SilentMeterWatch(spark, run_dir(spark, "silent_meters_test"))
+    watch.start(path).awaitTermination()
+    assert spark.read.parquet(watch.spans_path).select("batch").distinct().count() == 1
