@@ -29,6 +29,18 @@ def test_box_stats_from_sketches(spark, data_dir):
         assert (r["whisker_low"], r["whisker_high"], r["outliers"]) == (inside[0], inside[-1], len(values) - len(inside))
 
 
+def test_readings_are_prepared_once_for_both_passes(spark, data_dir, monkeypatch):
+    read, whiskers = [], profiles._inside_fences
+
+    def watched(readings, *rest):
+        read.extend(readings.inputFiles())
+        return whiskers(readings, *rest)
+
+    monkeypatch.setattr(profiles, "_inside_fences", watched)
+    assert profiles.reading_box_stats_approx(spark, f"{data_dir}/sf0.001").count()
+    assert read and not any("meter_days" in name for name in read)
+
+
 def test_a_day_is_added_by_itself(spark, tmp_path):
     day = lambda d, low: spark.range(low, low + 1000).select(F.lit(f"2020-01-0{d}").cast("date").alias("day"), F.lit("a").alias("g"), "id")
     store = DailySketches(spark, f"{tmp_path}/sketches", ["g"], ["id"])
