@@ -33,7 +33,7 @@ PAIRS = list(combinations_with_replacement(range(FEATURES), 2))
 def fleet_and_group_series(spark: SparkSession, folder: str) -> DataFrame:
     """(series, day, load) of the whole fleet and of each ACORN group, without the latest day."""
     fleet = base.load_trimmed(spark, folder).select(F.lit("all").alias("series"), "day", F.col(Y).alias("load"))
-    groups = base.before_latest_load_day(base.load_by_group(spark, folder), spark, folder)
+    groups = base.load_by_group_trimmed(spark, folder)
     groups = groups.where(F.col("Acorn_grouped").isin(ACORN_GROUPS))
     return fleet.unionByName(groups.select(F.col("Acorn_grouped").alias("series"), "day", F.col(Y).alias("load")))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadscope.models import shared_forecaster as forecaster
 from loadscope.operators import households as ops
+from loadscope.operators.load import daily_load_by_before_latest
 from loadscope.plans import household_jobs as jobs
 from loadscope.session import store_dir
 from oracle import assert_same, run_sql
@@ -140,3 +141,13 @@ def test_forecaster_is_saved_with_its_scores(spark, data_dir):
     assert rows.count() and not rows.where("predicted_kwh IS NULL").count()
     log = forecaster.ForecasterLog(spark, store_dir(spark, "unseen_meter_forecast", path))
     assert log.latest() is not None and log.scores().where("rmse > 0 AND mae > 0").count()
+
+
+def test_segment_load_ends_before_the_latest_day_of_any_meter(spark):
+    """That day counts even if only a meter without a household row reported on it."""
+    readings = spark.createDataFrame([("a", _day(n), 1.0 + n) for n in range(3)] + [("x", _day(3), 9.0)], "LCLid string, day date, energy_sum double")
+    homes = spark.createDataFrame([("a", "Std"), ("b", None)], "LCLid string, stdorToU string")
+    rows = daily_load_by_before_latest(readings, homes, "stdorToU", None).collect()
+    assert sorted((r["day"], r["total_kwh_per_day"]) for r in rows) == [(_day(n), 1.0 + n) for n in range(3)]
+    latest = daily_load_by_before_latest(readings.where("LCLid = 'a'"), homes, "stdorToU", None)
+    assert latest.count() == 2
