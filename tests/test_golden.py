@@ -11,7 +11,7 @@ from loadscope.operators.load import daily_load
 from loadscope.operators.stats import box_stats, exact_quantiles, pearson, regression_metric_columns
 from loadscope.plans.profiles import describe, histogram
 from loadscope.schemas import METER_DAYS
-from loadscope.sources.readings import clean_readings, current_readings, parse_day
+from loadscope.sources.readings import clean_readings, current_energy, current_readings, parse_day
 
 D = dt.date
 TS = dt.datetime
@@ -48,6 +48,14 @@ def test_latest_record_wins_with_ties(spark):
     assert got == {"a": (7.0, 1.0), "b": (3.0, 1.0), "c": (2.0, 4.0)}
 
 
+@pytest.mark.parametrize("current", [current_energy, current_readings])
+def test_input_splits_are_not_sorted_for_the_latest_record(spark, capsys, current):
+    current(clean_readings(_raw(spark, [("HH000000001", "2017-01-01", 1.0, 0.5, TS(2017, 1, 2))]))).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_daily_load_counts_null_energy_meters(spark):
     t = TS(2019, 1, 2)
     rows = [("a", "2019-01-01", 10.0, 1.0, t), ("b", "2019-01-01", None, 1.0, t), ("c", "2019-01-01", 2.0, 1.0, t),
