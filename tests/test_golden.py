@@ -89,6 +89,12 @@ def test_tier_percentiles_average_ties(spark):
     assert [r["consumption_level"] for r in out] == [0, 1, 1, 1, 2, 2, None]
 
 
+def test_ranks_sort_a_series_once(spark, capsys):
+    df = spark.createDataFrame([("a", 1.0), ("a", None)], "g string, v double")
+    win.average_rank(df, ["g"], "v").explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
 def test_trailing_mean_needs_full_window(spark):
     vals = [1.0, 2.0, None, 4.0, 5.0, 6.0]
     df = spark.createDataFrame([("m", i, v) for i, v in enumerate(vals)], "k string, day int, v double")
