@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from loadscope.functions import calendar as cal
 from loadscope.operators import windows as win
 from loadscope.operators.load import daily_load
-from loadscope.operators.stats import box_stats, exact_quantiles, pearson, regression_metric_columns
+from loadscope.operators.stats import (
+    box_stats,
+    box_stats_of_counts,
+    exact_quantiles,
+    exact_quantiles_of_counts,
+    pearson,
+    ranges_with_quantiles,
+    regression_metric_columns,
+    value_counts,
+)
 from loadscope.plans.profiles import describe, histogram
 from loadscope.schemas import METER_DAYS
 from loadscope.sources.readings import clean_readings, current_energy, current_readings, parse_day
@@ -122,6 +131,18 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert (r["q1"], r["median"], r["q3"], r["whisker_low"], r["whisker_high"], r["outliers"]) == (2, 3, 4, 1, 4, 1)
 
 
+def test_quantiles_of_large_groups_walk_only_their_ranges(spark):
+    values = [0.0, -0.5, 1e-9, -3.25, 700.0] + [1.0 + i / 1000 for i in range(500)] + [1.25] * 40
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 2.0), ("b", None)], "g string, v double")
+    probs = [0.0, 0.003, 0.25, 0.5, 0.75, 1.0]
+    counts = value_counts(df, ["g"], "v")
+    got = exact_quantiles_of_counts(counts, ["g"], "v", probs)
+    assert sorted(got.collect()) == sorted(exact_quantiles(df, ["g"], "v", probs).collect())
+    assert sorted(box_stats_of_counts(counts, ["g"], "v").collect()) == sorted(box_stats(df, ["g"], "v").collect())
+    median = ranges_with_quantiles(counts, ["g"], "v", [0.5]).where("g = 'a'")
+    assert median.count() < 10
+
+
 def test_pearson_pairwise_complete_and_constant(spark):
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, None, 2.0), (4.0, 3.0, 2.0), (5.0, 9.0, 2.0)], "x double, y double, c double")
     r = df.agg(pearson("x", "y").alias("r"), pearson("c", "y").alias("rc")).first()
