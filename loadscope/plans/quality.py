@@ -3,6 +3,8 @@ orphan meters and per-meter reporting coverage."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -235,10 +237,11 @@ def profile_dates(df: DataFrame, table: str, date_col) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     src = base.inputs(spark, folder)
-    out = None
-    for name in ["meter_days", "households", "weather_days", "bank_holidays"]:
-        part = profile_table(src.table(name), name)
-        out = part if out is None else out.unionByName(part)
+    readings = src.meter_days()
+    # One column at a time: distinct values of all columns at once would copy each reading for every column.
+    parts = [profile_table(readings.select(c), "meter_days") for c in readings.columns]
+    parts += [profile_table(src.table(name), name) for name in ["households", "weather_days", "bank_holidays"]]
+    out = reduce(DataFrame.unionByName, parts)
     out = out.unionByName(profile_dates(src.meter_days(), "meter_days", parse_day("day")))
     return out.unionByName(profile_dates(src.weather_days(), "weather_days", F.to_date("temperatureMaxTime")))
 

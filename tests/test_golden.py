@@ -19,6 +19,7 @@ from loadscope.operators.stats import (
     value_counts,
 )
 from loadscope.plans.profiles import describe, histogram
+from loadscope.plans.quality import table_profile
 from loadscope.schemas import METER_DAYS
 from loadscope.sources.readings import clean_readings, current_energy, current_readings, parse_day
 
@@ -98,6 +99,12 @@ def test_tier_percentiles_average_ties(spark):
     assert [r["consumption_level"] for r in out] == [0, 1, 1, 1, 2, 2, None]
 
 
+def test_distinct_counts_do_not_copy_readings_for_each_column(spark, data_dir, capsys):
+    table_profile(spark, f"{data_dir}/sf0.001").explain()
+    copied = [line for line in capsys.readouterr().out.splitlines() if "Expand" in line and "energy_" in line]
+    assert copied == []
+
+
 def test_ranks_sort_a_series_once(spark, capsys):
     df = spark.createDataFrame([("a", 1.0), ("a", None)], "g string, v double")
     win.average_rank(df, ["g"], "v").explain()
